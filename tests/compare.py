@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import glob
 import math
 import os
@@ -30,6 +31,8 @@ def run_sql(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9)
     if isinstance(v, float):
         if math.isnan(v):
             return None
