@@ -8,7 +8,7 @@ from "missing" and from "null".
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,18 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(c)
 
 
+def with_parsed(df: DataFrame, text: str, name: str = "v") -> DataFrame:
+    """Add the parsed VARIANT of column ``text`` as column ``name``.
+
+    The value is produced by a one-element generator: the optimizer never
+    pushes a later filter below a generator, so each line is parsed exactly
+    once however many members and checks read from it (a plain projection
+    would let a filter inline the parse into every condition).
+    """
+    keep = [F.col(c) for c in df.columns]
+    return df.select(*keep, F.inline(F.array(F.struct(parse(text).alias(name)))))
+
+
 def member_type(v: Column, name: str) -> Column:
     """JSON type of member ``name``: 'STRING', 'BIGINT', 'DECIMAL(p,s)',
     'DOUBLE', 'BOOLEAN', 'VOID' (JSON null), 'OBJECT<...>', 'ARRAY<...>';

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions import json as js
 from shopstream.functions.timefmt import utc_day, utc_hour, utc_hour_minute
+from shopstream.operators.approx import DEFAULT_LG_K, distinct_estimate
 
 LAUNCH_COLUMNS = ["arrival_seq", "mid", "uid", "app_id", "area", "os", "channel", "log_type",
                   "version", "ts", "log_date", "log_hour", "log_hour_minute"]
@@ -33,9 +34,9 @@ def classify_launch_lines(lines: DataFrame) -> DataFrame:
     or a JSON integer and whose ``ts`` is a JSON integer fitting a bigint.
     ``log_type`` is ``type``, or ``logType`` when ``type`` is missing or null.
     The text is parsed once per line into a VARIANT and members are read
-    from it.
+    from it (see :func:`shopstream.functions.json.with_parsed`).
     """
-    staged = lines.select("arrival_seq", "value", js.parse("value").alias("v"))
+    staged = js.with_parsed(lines.select("arrival_seq", "value"), "value")
     v = F.col("v")
     uid_type = js.member_type(v, "uid")
     uid = F.when((uid_type == "STRING") | js.is_integer_type(uid_type), js.member_text(v, "uid"))
@@ -116,10 +117,9 @@ def dau_by_day(dau: DataFrame) -> DataFrame:
     return dau.groupBy("log_date").agg(F.count(F.lit(1)).alias("dau"))
 
 
-def approx_dau_by_day(launches: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_dau_by_day(launches: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct users per date, from a fixed-size sketch per date."""
-    return (launches.groupBy("log_date")
-            .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("dau_estimate")))
+    return distinct_estimate(launches, ["log_date"], "uid", "dau_estimate", lg_k)
 
 
 def dau_documents(dau: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.keys import colon_key
+from shopstream.operators.approx import DEFAULT_LG_K, distinct_estimate
 from shopstream.functions.ranking import ranking_json
 from shopstream.functions.timefmt import MS_PER_MINUTE, floor_div, utc_day, utc_hour_minute
 
@@ -189,11 +190,9 @@ def clicks_last_hour(accepted: DataFrame, as_of_ms: int, window_ms: int = 3_600_
                     utc_hour_minute("minute_ms").alias("minute_label"), "click_count"))
 
 
-def unique_clickers_estimate(accepted: DataFrame, rsd: float = 0.005) -> DataFrame:
+def unique_clickers_estimate(accepted: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct users per (day, ad) with a fixed-size sketch per group."""
-    return (accepted.groupBy("day", "ad_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double")
-                 .alias("users_estimate")))
+    return distinct_estimate(accepted, ["day", "ad_id"], "user_id", "users_estimate", lg_k)
 
 
 def upsert_by_key(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import area_products, categories, cohort, page_flow
+from shopstream import schemas
+from shopstream.operators import approx, area_products, categories, cohort, counts, page_flow
 from shopstream.operators.joins import broadcast_if_small
 from shopstream.sources.tables import read_table
 
@@ -147,16 +148,13 @@ def page_flow_conversion(spark: SparkSession, root: str,
     return page_flow.page_flow_conversion(read_table(spark, root, "user_visit_action"), flow)
 
 
-def approx_category_session_reach(spark: SparkSession, root: str,
-                                  rsd: float = 0.005) -> DataFrame:
+def approx_category_session_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct sessions that clicked each category."""
-    from shopstream.operators.approx import category_session_reach
-    return category_session_reach(read_table(spark, root, "user_visit_action"), rsd)
+    return approx.category_session_reach(read_table(spark, root, "user_visit_action"))
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every input table."""
-    from shopstream.operators.counts import row_counts
-    from shopstream.schemas import TABLES
-    return row_counts({name: read_table(spark, root, name) for name in TABLES})
+    return counts.row_counts({name: read_table(spark, root, name, spread=False)
+                              for name in schemas.TABLES})
 
