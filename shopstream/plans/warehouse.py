@@ -17,11 +17,8 @@ from shopstream.sources.tables import read_table, table_path
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 REPORT_DATABASE = "shop_reports"
-CATEGORY_TOP10 = schemas.struct_of(
-    "task_id STRING, category_id STRING, click_count BIGINT, order_count BIGINT, "
-    "pay_count BIGINT, rank_no INT")
-CATEGORY_SESSIONS = schemas.struct_of(
-    "task_id STRING, category_id STRING, session_id STRING, click_count BIGINT, rank_no INT")
+CATEGORY_TOP10 = ("task_id STRING, category_id STRING, click_count BIGINT, order_count BIGINT, "
+                  "pay_count BIGINT, rank_no INT")
 
 
 def warehouse_table_load(spark: SparkSession, root: str, database: str = "shop_warehouse",
@@ -80,7 +77,8 @@ def offline_report_run(spark: SparkSession, root: str,
     acts = cohort.select_cohort(actions, users, start_date, end_date, min_age, max_age).persist()
     try:
         top = categories.top_categories(categories.category_counts(acts), task_id)
-        truncate_and_load(top, f"{REPORT_DATABASE}.category_top10", CATEGORY_TOP10,
+        truncate_and_load(top, f"{REPORT_DATABASE}.category_top10",
+                          schemas.struct_of(CATEGORY_TOP10),
                           path_join(location, "category_top10"))
         if with_sessions:
             sessions = categories.top_category_sessions(
