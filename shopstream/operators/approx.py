@@ -23,9 +23,14 @@ DEFAULT_LG_K = 15
 
 def distinct_estimate(df: DataFrame, keys: list[str], value: str, name: str,
                       lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Per group of ``keys``, the estimated number of distinct ``value``s."""
+    """Per group of ``keys``, the estimated number of distinct ``value``s.
+
+    The sketch ignores empty strings, so every value gets a one-character
+    prefix first: an empty text is a distinct value, a null is none.
+    """
+    marked = F.concat(F.lit("#"), F.col(value).cast("string"))
     return df.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(name))
+        F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)).cast("double").alias(name))
 
 
 def category_session_reach(actions: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Every job that has reference SQL returns the same rows as DuckDB."""
+"""Every job that has reference SQL returns the same rows as DuckDB, on the
+table data and on the odd copy (nulls, repeated rows, repeated keys)."""
 
 import importlib
 
@@ -6,8 +7,11 @@ import pytest
 
 from shopstream.plans import sql as reference_sql
 from tests.compare import assert_same_rows, run_sql
+from tests.conftest import data_dir
 
 JOB_MODULES = ["offline", "ads", "activity", "intake", "sales", "warehouse"]
+GATED_JOBS = ["ad_blacklist", "accepted_ad_clicks", "ad_blocked_clicks", "ad_user_day_counts",
+              "ad_clicks_by_city", "area_top_ads_json"]
 
 
 def _job(name):
@@ -18,9 +22,23 @@ def _job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_job_matches_reference_sql(spark, sf001, name):
-    got = _job(name)(spark, sf001)
-    expected = run_sql(sf001, reference_sql.statement(name))
+def _compare(got, expected):
     cols = [c for c in got.columns if c in {x.lower() for x in expected.columns}]
     assert_same_rows(got.select(*cols), expected)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_job_matches_reference_sql(spark, sf, name):
+    root = data_dir(sf)
+    _compare(_job(name)(spark, root), run_sql(root, reference_sql.statement(name)))
+
+
+@pytest.mark.parametrize("name", GATED_JOBS)
+def test_gate_with_low_threshold_matches_reference_sql(spark, sf001, name):
+    sql = reference_sql.statement(name).replace("running > 1000", "running > 20")
+    got = _job(name)(spark, sf001, threshold=20)
+    expected = run_sql(sf001, sql)
+    if name == "ad_blacklist":
+        assert len(expected) > 0
+    _compare(got, expected)
