@@ -7,13 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream import schemas
+
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 
 
 def flow_pairs(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
-    """The distinct adjacent pairs of a flow, as a tiny literal table."""
+    """The distinct adjacent pairs of a flow, as a tiny literal table (built
+    in the JVM from literals, so no Python data is shipped)."""
     pairs = sorted({(int(a), int(b)) for a, b in zip(flow, flow[1:])})
-    return spark.createDataFrame(pairs, "from_page BIGINT, to_page BIGINT")
+    rows = [F.struct(F.lit(a).cast("bigint").alias("from_page"),
+                     F.lit(b).cast("bigint").alias("to_page")) for a, b in pairs]
+    if not rows:
+        return schemas.empty_frame(spark, "from_page BIGINT, to_page BIGINT")
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def page_flow_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:

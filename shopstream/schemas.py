@@ -58,3 +58,13 @@ def struct_of(ddl: str) -> StructType:
 
 def column_names(ddl: str) -> list[str]:
     return [f.name for f in struct_of(ddl).fields]
+
+
+def empty_frame(spark, ddl_or_schema) -> "DataFrame":
+    """An empty DataFrame with the given schema, built without Python data
+    (so no Python worker starts)."""
+    from pyspark.sql import functions as F
+
+    schema = struct_of(ddl_or_schema) if isinstance(ddl_or_schema, str) else ddl_or_schema
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                   for f in schema.fields])

@@ -31,7 +31,7 @@ class KeyedTable:
         try:
             return spark.read.schema(schema).parquet(self.path)
         except AnalysisException:
-            return spark.createDataFrame([], schema)
+            return schemas.empty_frame(spark, schema)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The newest snapshot (of a batch id below ``before``, if given)."""

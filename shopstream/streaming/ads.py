@@ -51,12 +51,19 @@ HOUR_MS = 3_600_000
 
 
 class AdClickStream:
-    """State and micro-batch logic of the real-time ad job."""
+    """State and micro-batch logic of the real-time ad job.
+
+    ``publish_last_hour`` keeps the last-hour publication up to date after
+    every micro-batch; without it the last-hour counts are still available
+    from the state on demand (:meth:`last_hour_at`, :meth:`final_last_hour`).
+    """
 
     def __init__(self, state_dir: str, threshold: int = ads.DEFAULT_THRESHOLD,
                  batch_ms: int = ads.DEFAULT_BATCH_MS, top_n: int = ads.DEFAULT_TOP_N,
-                 slide_ms: int = DEFAULT_SLIDE_MS, window_ms: int = HOUR_MS):
+                 slide_ms: int = DEFAULT_SLIDE_MS, window_ms: int = HOUR_MS,
+                 publish_last_hour: bool = True):
         self.state_dir = state_dir
+        self.publish_last_hour = publish_last_hour
         self.threshold = threshold
         self.batch_ms = batch_ms
         self.top_n = top_n
@@ -117,7 +124,8 @@ class AdClickStream:
                            .select("day", "area").distinct().persist())
                 self._update_rankings(spark, touched, batch_id)
                 touched.unpersist()
-                self._publish_last_hour(spark, info["newest"], bans, batch_id)
+                if self.publish_last_hour:
+                    self._publish_last_hour(spark, info["newest"], bans, batch_id)
             finally:
                 changed.unpersist()
                 bans.unpersist()

@@ -32,7 +32,7 @@ class StateTable:
         try:
             df = spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException:
-            df = spark.createDataFrame([], self.schema)
+            df = schemas.empty_frame(spark, self.schema)
         if before is not None:
             df = df.where(F.col(BATCH_ID) < F.lit(before))
         if upto is not None:
