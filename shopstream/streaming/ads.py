@@ -21,9 +21,14 @@ State, under ``state_dir`` (see :class:`shopstream.streaming.state.StateTable`):
     changed: the running totals, emitted per micro-batch.
 ``rankings``
     A log of the top-n ranking (JSON and rows) of every (day, area) touched.
-``publications``, ``progress``
-    The last-hour counts per ad and minute for the newest slide end seen, and
-    that slide end.
+``window_state``, ``publications``, ``progress``
+    The clicks of the last hour plus the allowed lateness (per user, ad,
+    event-time batch and slide pane), the last-hour counts per ad and minute
+    published for the newest slide end, and that slide end.  Each
+    micro-batch writes a new window snapshot from the previous one and its
+    own clicks, dropping panes that fell out of the window, so this state
+    stays bounded; snapshots this run wrote are removed once two newer ones
+    exist.
 ``rejects``
     Malformed lines.
 
@@ -61,9 +66,11 @@ class AdClickStream:
     def __init__(self, state_dir: str, threshold: int = ads.DEFAULT_THRESHOLD,
                  batch_ms: int = ads.DEFAULT_BATCH_MS, top_n: int = ads.DEFAULT_TOP_N,
                  slide_ms: int = DEFAULT_SLIDE_MS, window_ms: int = HOUR_MS,
-                 publish_last_hour: bool = True):
+                 publish_last_hour: bool = True, lateness_ms: int = 10 * 60_000):
         self.state_dir = state_dir
         self.publish_last_hour = publish_last_hour
+        self.lateness_ms = lateness_ms
+        self._own_snapshots: list[int] = []
         self.threshold = threshold
         self.batch_ms = batch_ms
         self.top_n = top_n
@@ -86,7 +93,11 @@ class AdClickStream:
             state_dir, "publications",
             "as_of_ms BIGINT, ad_id STRING, minute TIMESTAMP, minute_label STRING, "
             "click_count BIGINT")
-        self.progress = StateTable(state_dir, "progress", "as_of_ms BIGINT")
+        self.window_state = StateTable(
+            state_dir, "window_state",
+            "user_id STRING, ad_id STRING, batch BIGINT, pane BIGINT, minute_ms BIGINT, "
+            "n BIGINT, max_ts BIGINT")
+        self.progress = StateTable(state_dir, "progress", "as_of_ms BIGINT, has_state BOOLEAN")
         self.rejects = StateTable(state_dir, "rejects",
                                   "arrival_seq BIGINT, value STRING, reason STRING")
 
@@ -125,7 +136,7 @@ class AdClickStream:
                 self._update_rankings(spark, touched, batch_id)
                 touched.unpersist()
                 if self.publish_last_hour:
-                    self._publish_last_hour(spark, info["newest"], bans, batch_id)
+                    self._publish_last_hour(spark, delta, bans, batch_id)
             finally:
                 changed.unpersist()
                 bans.unpersist()
@@ -211,20 +222,76 @@ class AdClickStream:
                                               ranking_json("entries", "ad_id", "click_count"))))
         self.rankings.write(rows, batch_id)
 
-    def _publish_last_hour(self, spark: SparkSession, newest: int | None, bans: DataFrame,
+    def _publish_last_hour(self, spark: SparkSession, delta: DataFrame, bans: DataFrame,
                            batch_id: int) -> None:
-        """Last-hour counts for the newest slide end reached so far."""
-        before = (self.progress.read(spark, before=batch_id)
-                  .agg(F.max("as_of_ms").alias("m")).first()["m"])
-        reached = None if newest is None else (newest // self.slide_ms) * self.slide_ms
-        if reached is None and before is None:
+        """Advance the bounded window state and publish the last-hour counts.
+
+        The slide end is the last one not after the newest accepted click in
+        the window state; panes older than ``as_of - window - lateness`` are
+        dropped from the new snapshot.
+        """
+        cols = ["user_id", "ad_id", "batch", "pane", "minute_ms"]
+        prev = (self.progress.read(spark, before=batch_id)
+                .agg(F.max_by(F.struct("as_of_ms", "has_state", BATCH_ID), BATCH_ID).alias("p"))
+                .first()["p"])
+        parts = [delta.select(*cols, "n", "max_ts")]
+        if prev is not None and prev["has_state"]:
+            parts.append(self.window_state.read(spark)
+                         .where(F.col(BATCH_ID) == prev[BATCH_ID]).select(*cols, "n", "max_ts"))
+        combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        combined = combined.groupBy(*cols).agg(F.sum("n").alias("n"),
+                                               F.max("max_ts").alias("max_ts"))
+        newest = (self._accepted(combined, bans).agg(F.max("max_ts").alias("m")).first()["m"])
+        if newest is not None:
+            as_of = (newest // self.slide_ms) * self.slide_ms
+        elif prev is not None:
+            as_of = prev["as_of_ms"]
+        else:
             return
-        as_of = max(v for v in (before, reached) if v is not None)
-        self.progress.write(spark.range(1).select(F.lit(as_of).cast("bigint").alias("as_of_ms")),
-                            batch_id)
+        lower = (as_of - self.window_ms - self.lateness_ms) // self.slide_ms
+        self.window_state.write(combined.where(F.col("pane") >= lower), batch_id)
+        snapshot = self.window_state.read(spark).where(F.col(BATCH_ID) == batch_id)
+        has_state = not snapshot.isEmpty()
+        self.progress.write(spark.range(1).select(F.lit(as_of).cast("bigint").alias("as_of_ms"),
+                                                  F.lit(has_state).alias("has_state")), batch_id)
         self.publications.write(
-            self.last_hour_at(spark, as_of, upto=batch_id, bans=bans)
+            self._last_hour(self._accepted(snapshot, bans), as_of)
             .withColumn("as_of_ms", F.lit(as_of).cast("bigint")), batch_id)
+        self._drop_old_snapshots(spark, batch_id)
+
+    def _drop_old_snapshots(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove window snapshots this run wrote, keeping the newest two."""
+        self._own_snapshots = sorted(set(self._own_snapshots) | {batch_id})
+        stale, self._own_snapshots = self._own_snapshots[:-2], self._own_snapshots[-2:]
+        if not stale:
+            return
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for old in stale:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.window_state.path}/{BATCH_ID}={old}")
+            path.getFileSystem(conf).delete(path, True)
+
+    @staticmethod
+    def _accepted(rows: DataFrame, bans: DataFrame) -> DataFrame:
+        return (rows.join(bans, "user_id", "left")
+                .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))))
+
+    def _last_hour(self, accepted: DataFrame, as_of_ms: int) -> DataFrame:
+        lo, hi = (as_of_ms - self.window_ms) // self.slide_ms, as_of_ms // self.slide_ms
+        recent = accepted.where((F.col("pane") >= lo) & (F.col("pane") < hi))
+        return (recent.groupBy("ad_id", "minute_ms").agg(F.sum("n").alias("click_count"))
+                .select("ad_id", F.timestamp_millis("minute_ms").alias("minute"),
+                        utc_hour_minute("minute_ms").alias("minute_label"),
+                        F.col("click_count").cast("bigint")))
+
+    def latest_publication(self, spark: SparkSession) -> DataFrame:
+        """The newest last-hour publication (ad_id, minute, minute_label, click_count)."""
+        pubs = self.publications.read(spark)
+        newest = self.progress.read(spark).agg(F.max(BATCH_ID).alias("b")).first()["b"]
+        if newest is None:
+            return pubs.select("ad_id", "minute", "minute_label", "click_count").limit(0)
+        return (pubs.where(F.col(BATCH_ID) == newest)
+                .select("ad_id", "minute", "minute_label", "click_count"))
 
     # -- results ------------------------------------------------------------
 
@@ -238,7 +305,8 @@ class AdClickStream:
 
     def last_hour_at(self, spark: SparkSession, as_of_ms: int, upto: int | None = None,
                      bans: DataFrame | None = None) -> DataFrame:
-        """Accepted clicks per ad and minute with ``as_of - window <= ts < as_of``.
+        """Accepted clicks per ad and minute with ``as_of - window <= ts < as_of``,
+        recomputed from the full click state.
 
         Exact when ``as_of`` and the window are multiples of the slide (the
         state keeps clicks per slide pane).
@@ -247,10 +315,7 @@ class AdClickStream:
         days = _days_between(lo * self.slide_ms, hi * self.slide_ms)
         recent = (self.accepted_counts(spark, upto, bans)
                   .where(F.col("day").isin(days) & (F.col("pane") >= lo) & (F.col("pane") < hi)))
-        return (recent.groupBy("ad_id", "minute_ms").agg(F.sum("n").alias("click_count"))
-                .select("ad_id", F.timestamp_millis("minute_ms").alias("minute"),
-                        utc_hour_minute("minute_ms").alias("minute_label"),
-                        F.col("click_count").cast("bigint")))
+        return self._last_hour(recent, as_of_ms)
 
     def final_last_hour(self, spark: SparkSession) -> DataFrame:
         """The publication for the last slide end not after the newest accepted click."""

@@ -14,6 +14,7 @@ from shopstream.sources.streams import file_line_stream
 from shopstream.streaming.ads import AdClickStream
 from shopstream.streaming.dau import DailyActiveUserStream
 from shopstream.streaming.intake import LogIntakeStream
+from shopstream.streaming.state import BATCH_ID as BATCH_ID_COL
 from tests.compare import rows_of
 
 DAY = 1_762_732_800_000  # 2025-11-10 00:00:00 UTC
@@ -150,3 +151,22 @@ def test_intake_stream_idempotent_per_micro_batch(spark):
     topics = spark.read.text(os.path.join(out, "topics"))
     assert sorted(r.topic for r in topics.collect()) == ["event", "startup"]
     assert spark.read.parquet(os.path.join(out, "rejects")).count() == 1
+
+
+def test_sliding_publication_with_bounded_state(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "ad_click_lines.parquet"))
+    engine = AdClickStream(tempfile.mkdtemp(prefix="adslide-"), threshold=20)
+    # Arrival order, in four micro-batches: late lines come with later batches.
+    lo, hi = lines.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
+    width = (hi - lo) // 4 + 1
+    for i in range(4):
+        engine.process(lines.where((F.col("arrival_seq") >= lo + i * width)
+                                   & (F.col("arrival_seq") < lo + (i + 1) * width)), i)
+    accepted = ads.accepted_clicks(ads.gate_clicks(ads.parse_ad_clicks(lines), 20))
+    newest = accepted.agg(F.max("ts")).first()[0]
+    expected = ads.clicks_last_hour(accepted, newest // 6000 * 6000)
+    assert same_rows(engine.latest_publication(spark), expected)
+    # The window state holds only the last hour plus lateness, far less than all clicks.
+    snapshots = engine.window_state.read(spark)
+    assert snapshots.select(BATCH_ID_COL).distinct().count() <= 2
+    assert snapshots.where(f"{BATCH_ID_COL} = 3").count() < engine.clicks.read(spark).count() / 10
