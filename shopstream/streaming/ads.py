@@ -350,7 +350,7 @@ class AdClickStream:
     def start(self, lines: DataFrame, checkpoint_dir: str, trigger: dict | None = None,
               query_name: str | None = None) -> StreamingQuery:
         """Start the streaming query over a stream of lines."""
-        writer = (lines.writeStream.foreachBatch(self.process)
+        writer = (lines.writeStream.foreachBatch(static_plans(self.process))
                   .option("checkpointLocation", checkpoint_dir)
                   .trigger(**(trigger or {"processingTime": f"{self.batch_ms} milliseconds"})))
         if query_name:
@@ -358,6 +358,23 @@ class AdClickStream:
         return writer.start()
 
 
+def static_plans(process):
+    """Wrap a micro-batch function to plan its queries without adaptive execution.
+
+    A streaming query runs its micro-batches in its own copy of the session,
+    so the setting stays with this query.  Micro-batch inputs and state reads
+    are small and their sizes are known from the files, so static plans pick
+    the same broadcasts, while re-planning after every shuffle stage would
+    cost more than the stages themselves.
+    """
+
+    def run(lines: DataFrame, batch_id: int) -> None:
+        lines.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+        process(lines, batch_id)
+
+    return run
+
+
 def _days_between(lo_ms: int, hi_ms: int) -> list[str]:
     """UTC days (yyyy-MM-dd) overlapping ``[lo_ms, hi_ms)``."""
     from datetime import datetime, timedelta, timezone

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream import schemas
 from shopstream.operators import activity
+from shopstream.streaming.ads import static_plans
 from shopstream.streaming.state import BATCH_ID, StateTable
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -62,7 +63,7 @@ class DailyActiveUserStream:
 
     def start(self, lines: DataFrame, checkpoint_dir: str, trigger: dict | None = None
               ) -> StreamingQuery:
-        return (lines.writeStream.foreachBatch(self.process)
+        return (lines.writeStream.foreachBatch(static_plans(self.process))
                 .option("checkpointLocation", checkpoint_dir)
                 .trigger(**(trigger or {"processingTime": DEFAULT_INTERVAL}))
                 .start())

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopstream.functions.keys import colon_key, split_colon_key
 from shopstream.plans import activity, sales, warehouse
