@@ -47,7 +47,7 @@ from shopstream.functions.ranking import ranking_json
 from shopstream.functions.timefmt import MS_PER_MINUTE, floor_div, utc_hour_minute
 from shopstream.operators import ads
 from shopstream.operators.joins import broadcast_if_small
-from shopstream.streaming.state import BATCH_ID, StateTable
+from shopstream.streaming.state import BATCH_ID, StateTable, latest_per_key
 
 CITY_KEY = ["day", "area", "city", "ad_id"]
 GROUP_KEY = ["user_id", "day", "ad_id"]
@@ -66,8 +66,10 @@ class AdClickStream:
     def __init__(self, state_dir: str, threshold: int = ads.DEFAULT_THRESHOLD,
                  batch_ms: int = ads.DEFAULT_BATCH_MS, top_n: int = ads.DEFAULT_TOP_N,
                  slide_ms: int = DEFAULT_SLIDE_MS, window_ms: int = HOUR_MS,
-                 publish_last_hour: bool = True, lateness_ms: int = 10 * 60_000):
+                 publish_last_hour: bool = True, lateness_ms: int = 10 * 60_000,
+                 compact_every: int = 10):
         self.state_dir = state_dir
+        self.compact_every = compact_every
         self.publish_last_hour = publish_last_hour
         self.lateness_ms = lateness_ms
         self._own_snapshots: list[int] = []
@@ -79,16 +81,20 @@ class AdClickStream:
         self.clicks = StateTable(
             state_dir, "clicks",
             "user_id STRING, ad_id STRING, area STRING, city STRING, batch BIGINT, "
-            "pane BIGINT, minute_ms BIGINT, n BIGINT, max_ts BIGINT, day STRING")
-        self.bans = StateTable(state_dir, "bans", "user_id STRING, ban_batch BIGINT")
+            "pane BIGINT, minute_ms BIGINT, n BIGINT, max_ts BIGINT, day STRING",
+            merge=_sum_clicks)
+        self.bans = StateTable(state_dir, "bans", "user_id STRING, ban_batch BIGINT",
+                               merge=_earliest_ban)
         self.city_totals = StateTable(
             state_dir, "city_totals",
-            "area STRING, city STRING, ad_id STRING, click_count BIGINT, day STRING")
+            "area STRING, city STRING, ad_id STRING, click_count BIGINT, day STRING",
+            merge=latest_per_key(CITY_KEY, ["click_count"]))
         self.rankings = StateTable(
             state_dir, "rankings",
             "area STRING, ranking STRING, "
             "entries ARRAY<STRUCT<rank_no: INT, ad_id: STRING, click_count: BIGINT>>, "
-            "day STRING")
+            "day STRING",
+            merge=latest_per_key(["day", "area"], ["ranking", "entries"]))
         self.publications = StateTable(
             state_dir, "publications",
             "as_of_ms BIGINT, ad_id STRING, minute TIMESTAMP, minute_label STRING, "
@@ -125,13 +131,13 @@ class AdClickStream:
             self._update_bans(spark, delta, info["days"], batch_id)
             old_bans = (self.current_bans(spark, upto=batch_id - 1)
                         .withColumnRenamed("ban_batch", "old_ban"))
-            changed = (self.bans.read(spark).where(F.col(BATCH_ID) == batch_id)
+            changed = (self.bans.read_log(spark, batch_id)
                        .select("user_id", "ban_batch").join(old_bans, "user_id", "left")
                        .persist())
             bans = self.current_bans(spark, upto=batch_id).persist()
             try:
                 self._update_totals(spark, delta, changed, bans, batch_id)
-                touched = (self.city_totals.read(spark).where(F.col(BATCH_ID) == batch_id)
+                touched = (self.city_totals.read_log(spark, batch_id)
                            .select("day", "area").distinct().persist())
                 self._update_rankings(spark, touched, batch_id)
                 touched.unpersist()
@@ -142,6 +148,9 @@ class AdClickStream:
                 bans.unpersist()
         finally:
             delta.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            for table in (self.clicks, self.bans, self.city_totals, self.rankings):
+                table.compact(spark, batch_id)
 
     def _aggregate(self, parsed: DataFrame) -> DataFrame:
         staged = ads.with_batch_and_day(parsed, self.batch_ms).withColumns({
@@ -236,8 +245,8 @@ class AdClickStream:
                 .first()["p"])
         parts = [delta.select(*cols, "n", "max_ts")]
         if prev is not None and prev["has_state"]:
-            parts.append(self.window_state.read(spark)
-                         .where(F.col(BATCH_ID) == prev[BATCH_ID]).select(*cols, "n", "max_ts"))
+            parts.append(self.window_state.read_log(spark, prev[BATCH_ID])
+                         .select(*cols, "n", "max_ts"))
         combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         combined = combined.groupBy(*cols).agg(F.sum("n").alias("n"),
                                                F.max("max_ts").alias("max_ts"))
@@ -250,7 +259,7 @@ class AdClickStream:
             return
         lower = (as_of - self.window_ms - self.lateness_ms) // self.slide_ms
         self.window_state.write(combined.where(F.col("pane") >= lower), batch_id)
-        snapshot = self.window_state.read(spark).where(F.col(BATCH_ID) == batch_id)
+        snapshot = self.window_state.read_log(spark, batch_id)
         has_state = not snapshot.isEmpty()
         self.progress.write(spark.range(1).select(F.lit(as_of).cast("bigint").alias("as_of_ms"),
                                                   F.lit(has_state).alias("has_state")), batch_id)
@@ -358,6 +367,15 @@ class AdClickStream:
         return writer.start()
 
 
+def _sum_clicks(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("user_id", "day", "ad_id", "area", "city", "batch", "pane", "minute_ms")
+            .agg(F.sum("n").alias("n"), F.max("max_ts").alias("max_ts")))
+
+
+def _earliest_ban(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
+
+
 def static_plans(process):
     """Wrap a micro-batch function to plan its queries without adaptive execution.
 

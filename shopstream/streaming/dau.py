@@ -29,10 +29,13 @@ DEFAULT_INTERVAL = "5 seconds"
 class DailyActiveUserStream:
     """State and micro-batch logic of the real-time DAU job."""
 
-    def __init__(self, state_dir: str):
+    def __init__(self, state_dir: str, compact_every: int = 10):
         cols = [f for f in schemas.STARTUP_LOG.split(", ") if not f.startswith("log_date ")]
+        # Stored (day, user) pairs never repeat across micro-batches, so a
+        # snapshot is simply all rows so far.
         self.dau = StateTable(state_dir, "dau", ", ".join(cols) + ", log_date STRING",
-                              ("log_date",))
+                              ("log_date",), merge=lambda rows: rows)
+        self.compact_every = compact_every
         self.rejects = StateTable(state_dir, "rejects",
                                   "arrival_seq BIGINT, value STRING, reason STRING")
 
@@ -56,6 +59,8 @@ class DailyActiveUserStream:
                 firsts.unpersist()
         finally:
             classified.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.dau.compact(spark, batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The stored DAU rows (launch columns)."""

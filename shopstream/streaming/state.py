@@ -1,7 +1,18 @@
-"""Parquet tables keyed by micro-batch id, used as stream state."""
+"""Parquet tables keyed by micro-batch id, used as stream state.
+
+A state table is a log: each micro-batch writes its rows under its own id,
+so a retried micro-batch overwrites exactly what its first attempt wrote.
+Reading the state means reading the log up to some id.  To keep that read
+bounded on a long-running stream, a table with a ``merge`` rule can be
+compacted: the merged rows of the whole log up to id N are written as a
+snapshot under N in a separate folder, and later reads start from the newest
+snapshot at or below their bound plus the log partitions after it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,35 +25,104 @@ BATCH_ID = "batch_id"
 
 
 class StateTable:
-    """A Parquet table under ``root/name`` partitioned by ``partition_by`` and
-    the micro-batch id."""
+    """A Parquet log under ``root/name`` partitioned by ``partition_by`` and
+    the micro-batch id, with optional snapshots under ``root/name_snapshots``.
+
+    ``merge`` turns rows of several micro-batches (with their ``batch_id``)
+    into equivalent rows, for example by summing counters or keeping the
+    latest value per key.
+    """
 
-    def __init__(self, root: str, name: str, ddl: str, partition_by: tuple[str, ...] = ()):
+    def __init__(self, root: str, name: str, ddl: str, partition_by: tuple[str, ...] = (),
+                 merge: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path_join(root, name)
+        self.snapshot_path = path_join(root, f"{name}_snapshots")
         self.ddl = ddl
         self.partition_by = list(partition_by)
+        self.merge = merge
+        self._snapshots: list[int] | None = None
+        self._own_logs: set[int] = set()
+        self._own_snapshots: set[int] = set()
 
     @property
     def schema(self):
         return schemas.struct_of(f"{self.ddl}, {BATCH_ID} BIGINT")
 
-    def read(self, spark: SparkSession, before: int | None = None,
-             upto: int | None = None) -> DataFrame:
-        """Rows of earlier micro-batches (``before``) or up to one (``upto``)."""
+    def _columns(self) -> list[str]:
+        return [f.name for f in schemas.struct_of(self.ddl).fields]
+
+    def _read_path(self, spark: SparkSession, path: str) -> DataFrame:
         try:
-            df = spark.read.schema(self.schema).parquet(self.path)
+            return spark.read.schema(self.schema).parquet(path)
         except AnalysisException:
-            df = schemas.empty_frame(spark, self.schema)
-        if before is not None:
-            df = df.where(F.col(BATCH_ID) < F.lit(before))
-        if upto is not None:
-            df = df.where(F.col(BATCH_ID) <= F.lit(upto))
-        return df
+            return schemas.empty_frame(spark, self.schema)
+
+    def snapshots(self, spark: SparkSession) -> list[int]:
+        """Ids of the snapshots written so far (read once, then kept up to date)."""
+        if self._snapshots is None:
+            ids = self._read_path(spark, self.snapshot_path).select(BATCH_ID).distinct().collect()
+            self._snapshots = sorted(r[0] for r in ids)
+        return self._snapshots
+
+    def read_log(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Only the rows micro-batch ``batch_id`` wrote to the log."""
+        return self._read_path(spark, self.path).where(F.col(BATCH_ID) == F.lit(batch_id))
+
+    def read(self, spark: SparkSession, before: int | None = None,
+             upto: int | None = None) -> DataFrame:
+        """The state as of earlier micro-batches (``before``) or up to one (``upto``)."""
+        bound = upto if upto is not None else (before - 1 if before is not None else None)
+        log = self._read_path(spark, self.path)
+        if bound is not None:
+            log = log.where(F.col(BATCH_ID) <= F.lit(bound))
+        if self.merge is None:
+            return log
+        base = [s for s in self.snapshots(spark) if bound is None or s <= bound]
+        if not base:
+            return log
+        snapshot = (self._read_path(spark, self.snapshot_path)
+                    .where(F.col(BATCH_ID) == F.lit(base[-1])))
+        return snapshot.unionByName(log.where(F.col(BATCH_ID) > F.lit(base[-1])))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace this micro-batch's rows with ``df``."""
-        cols = [f.name for f in schemas.struct_of(self.ddl).fields]
-        write_partitioned(df.select(*cols), self.path, self.partition_by, "parquet", batch_id)
+        """Replace this micro-batch's log rows with ``df``."""
+        write_partitioned(df.select(*self._columns()), self.path, self.partition_by, "parquet",
+                          batch_id)
+        self._own_logs.add(batch_id)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the merged state up to ``batch_id`` as a snapshot, then remove
+        snapshots and log partitions of this run that no read can need any more
+        (those at or below the previous snapshot; a retry of this micro-batch
+        still reads from the previous snapshot)."""
+        if self.merge is None:
+            return
+        previous = [s for s in self.snapshots(spark) if s < batch_id]
+        merged = self.merge(self.read(spark, upto=batch_id)).withColumn(
+            BATCH_ID, F.lit(batch_id).cast("bigint"))
+        write_partitioned(merged.select(*self._columns()), self.snapshot_path,
+                          self.partition_by, "parquet", batch_id)
+        self._snapshots = sorted(set(self.snapshots(spark)) | {batch_id})
+        self._own_snapshots.add(batch_id)
+        if previous:
+            keep_from = previous[-1]
+            old_snapshots = {s for s in self._own_snapshots if s < keep_from}
+            old_logs = {b for b in self._own_logs if b <= keep_from}
+            self._remove(spark, self.snapshot_path, old_snapshots)
+            self._remove(spark, self.path, old_logs)
+            self._own_snapshots -= old_snapshots
+            self._own_logs -= old_logs
+            self._snapshots = [s for s in self._snapshots if s not in old_snapshots]
+
+    @staticmethod
+    def _remove(spark: SparkSession, folder: str, ids: set[int]) -> None:
+        if not ids:
+            return
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for batch_id in sorted(ids):
+            path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{BATCH_ID}={batch_id}")
+            path.getFileSystem(conf).delete(path, True)
 
     def latest(self, spark: SparkSession, keys: list[str], values: list[str],
                upto: int | None = None, before: int | None = None,
@@ -54,3 +134,13 @@ class StateTable:
         picked = df.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
         return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def latest_per_key(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge rule of an upsert log: the row of the newest micro-batch per key."""
+
+    def merge(df: DataFrame) -> DataFrame:
+        picked = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
+        return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+    return merge

@@ -67,10 +67,15 @@ def test_ad_stream_equals_batch_with_late_lines_and_retractions(spark):
 
 def test_ad_stream_on_table_lines_with_bans(spark, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "ad_click_lines.parquet"))
-    engine = AdClickStream(tempfile.mkdtemp(prefix="adstream-"), threshold=20)
-    chunked = lines.withColumn("c", F.pmod(F.xxhash64("arrival_seq"), F.lit(3)))
-    for i in range(3):
+    # Compacting every second micro-batch exercises snapshots and their clean-up.
+    engine = AdClickStream(tempfile.mkdtemp(prefix="adstream-"), threshold=20, compact_every=2)
+    chunked = lines.withColumn("c", F.pmod(F.xxhash64("arrival_seq"), F.lit(5)))
+    for i in range(5):
         engine.process(chunked.where(F.col("c") == i).drop("c"), i)
+    engine.process(chunked.where(F.col("c") == 3).drop("c"), 3)  # retry after a compaction
+    engine.process(chunked.where(F.col("c") == 4).drop("c"), 4)
+    assert engine.clicks.snapshots(spark) == [1, 3]
+    assert engine.clicks.read_log(spark, 0).count() == 0  # removed once covered
     parsed = ads.parse_ad_clicks(lines)
     gated = ads.gate_clicks(parsed, 20)
     bans = ads.ban_batches(parsed, 20)
@@ -123,7 +128,7 @@ def test_dau_stream_first_micro_batch_wins(spark):
     values = [launch(DAY + 5000, "a"), launch(DAY + 7000, "b"), "broken",
               launch(DAY + 1000, "a"), launch(DAY + 9000, "c"), launch(DAY - 10, "a")]
     lines = spark.createDataFrame(list(enumerate(values)), "arrival_seq BIGINT, value STRING")
-    job = DailyActiveUserStream(tempfile.mkdtemp(prefix="daustream-"))
+    job = DailyActiveUserStream(tempfile.mkdtemp(prefix="daustream-"), compact_every=1)
     job.process(lines.where("arrival_seq < 3"), 0)
     job.process(lines.where("arrival_seq >= 3"), 1)
     job.process(lines.where("arrival_seq >= 3"), 1)  # a repeated micro-batch
