@@ -58,8 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; stateful jobs need a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="shopstream-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def _join(root: str, *parts: str) -> str:
