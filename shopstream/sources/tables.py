@@ -31,10 +31,15 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     ddl = schemas.TABLES.get(name)
     if ddl is not None:
         df = df.to(schemas.struct_of(ddl))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Deal ``df`` round-robin over the cores when it has fewer partitions than
+    the session has cores; otherwise return it unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 

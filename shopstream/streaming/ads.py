@@ -47,6 +47,7 @@ from shopstream.functions.ranking import ranking_json
 from shopstream.functions.timefmt import MS_PER_MINUTE, floor_div, utc_hour_minute
 from shopstream.operators import ads
 from shopstream.operators.joins import broadcast_if_small
+from shopstream.sources.tables import spread_over_cores
 from shopstream.streaming.state import BATCH_ID, StateTable, latest_per_key
 
 CITY_KEY = ["day", "area", "city", "ad_id"]
@@ -112,7 +113,7 @@ class AdClickStream:
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of lines (``arrival_seq``, ``value``)."""
         spark = lines.sparkSession
-        classified = ads.classify_ad_lines(lines).persist()
+        classified = ads.classify_ad_lines(spread_over_cores(lines)).persist()
         delta = None
         try:
             self.rejects.write(classified.where(F.col("reason").isNotNull())

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream import schemas
 from shopstream.operators import activity
 from shopstream.streaming.ads import static_plans
+from shopstream.sources.tables import spread_over_cores
 from shopstream.streaming.state import BATCH_ID, StateTable
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -41,7 +42,7 @@ class DailyActiveUserStream:
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        classified = activity.classify_launch_lines(lines).persist()
+        classified = activity.classify_launch_lines(spread_over_cores(lines)).persist()
         try:
             self.rejects.write(classified.where(F.col("reason").isNotNull())
                                .select("arrival_seq", "value", "reason"), batch_id)
