@@ -81,19 +81,19 @@ class AdClickStream:
         self.clicks = StateTable(
             state_dir, "clicks",
             "user_id STRING, ad_id STRING, area STRING, city STRING, batch BIGINT, "
-            "pane BIGINT, minute_ms BIGINT, n BIGINT, max_ts BIGINT, day STRING",
+            "pane BIGINT, minute_ms BIGINT, n BIGINT, max_ts BIGINT, day STRING", ("day",),
             merge=_sum_clicks)
         self.bans = StateTable(state_dir, "bans", "user_id STRING, ban_batch BIGINT",
                                merge=_earliest_ban)
         self.city_totals = StateTable(
             state_dir, "city_totals",
-            "area STRING, city STRING, ad_id STRING, click_count BIGINT, day STRING",
+            "area STRING, city STRING, ad_id STRING, click_count BIGINT, day STRING", ("day",),
             merge=latest_per_key(CITY_KEY, ["click_count"]))
         self.rankings = StateTable(
             state_dir, "rankings",
             "area STRING, ranking STRING, "
             "entries ARRAY<STRUCT<rank_no: INT, ad_id: STRING, click_count: BIGINT>>, "
-            "day STRING",
+            "day STRING", ("day",),
             merge=latest_per_key(["day", "area"], ["ranking", "entries"]))
         self.publications = StateTable(
             state_dir, "publications",
@@ -207,8 +207,10 @@ class AdClickStream:
             change = (plus.join(minus, CITY_KEY, "full")
                       .select(*CITY_KEY, (F.coalesce("plus", F.lit(0))
                                           - F.coalesce("minus", F.lit(0))).alias("d")))
-        change = change.where(F.col("d") != 0)
+        change = change.where(F.col("d") != 0).persist()
+        days = [r["day"] for r in change.select("day").distinct().collect()]
         old = (self.city_totals.read(spark, before=batch_id)
+               .where(F.col("day").isin(days))
                .join(change.select(*CITY_KEY), CITY_KEY, "left_semi")
                .groupBy(*CITY_KEY)
                .agg(F.max_by("click_count", BATCH_ID).alias("click_count")))
@@ -216,10 +218,13 @@ class AdClickStream:
                .select(*CITY_KEY, (F.coalesce("click_count", F.lit(0)) + F.col("d"))
                        .cast("bigint").alias("click_count")))
         self.city_totals.write(new, batch_id)
+        change.unpersist()
 
     def _update_rankings(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
         """Re-rank every touched (day, area) over its full merged totals."""
-        totals = (self.city_totals.latest(spark, CITY_KEY, ["click_count"], upto=batch_id)
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        totals = (self.city_totals.latest(spark, CITY_KEY, ["click_count"], upto=batch_id,
+                                          where=F.col("day").isin(days))
                   .join(touched, ["day", "area"], "left_semi")
                   .where(F.col("click_count") > 0))
         ranked = ads.top_ads(ads.clicks_by_area(totals), self.top_n)
@@ -272,13 +277,7 @@ class AdClickStream:
         """Remove window snapshots this run wrote, keeping the newest two."""
         self._own_snapshots = sorted(set(self._own_snapshots) | {batch_id})
         stale, self._own_snapshots = self._own_snapshots[:-2], self._own_snapshots[-2:]
-        if not stale:
-            return
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for old in stale:
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.window_state.path}/{BATCH_ID}={old}")
-            path.getFileSystem(conf).delete(path, True)
+        self.window_state.drop_batches(spark, self.window_state.path, set(stale))
 
     @staticmethod
     def _accepted(rows: DataFrame, bans: DataFrame) -> DataFrame:
@@ -380,14 +379,18 @@ def static_plans(process):
     """Wrap a micro-batch function to plan its queries without adaptive execution.
 
     A streaming query runs its micro-batches in its own copy of the session,
-    so the setting stays with this query.  Micro-batch inputs and state reads
+    so the settings stay with this query.  Micro-batch inputs and state reads
     are small and their sizes are known from the files, so static plans pick
     the same broadcasts, while re-planning after every shuffle stage would
     cost more than the stages themselves.
     """
 
     def run(lines: DataFrame, batch_id: int) -> None:
-        lines.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+        conf = lines.sparkSession.conf
+        conf.set("spark.sql.adaptive.enabled", "false")
+        # State tables have one folder per day and micro-batch; list them in
+        # the driver rather than with a Spark job per read.
+        conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
         process(lines, batch_id)
 
     return run

@@ -108,21 +108,24 @@ class StateTable:
             keep_from = previous[-1]
             old_snapshots = {s for s in self._own_snapshots if s < keep_from}
             old_logs = {b for b in self._own_logs if b <= keep_from}
-            self._remove(spark, self.snapshot_path, old_snapshots)
-            self._remove(spark, self.path, old_logs)
+            self.drop_batches(spark, self.snapshot_path, old_snapshots)
+            self.drop_batches(spark, self.path, old_logs)
             self._own_snapshots -= old_snapshots
             self._own_logs -= old_logs
             self._snapshots = [s for s in self._snapshots if s not in old_snapshots]
 
-    @staticmethod
-    def _remove(spark: SparkSession, folder: str, ids: set[int]) -> None:
+    def drop_batches(self, spark: SparkSession, folder: str, ids: set[int]) -> None:
+        """Delete the micro-batch folders ``ids`` under every partition of ``folder``."""
         if not ids:
             return
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
+        levels = "/".join(["*"] * len(self.partition_by) + [""])
         for batch_id in sorted(ids):
-            path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{BATCH_ID}={batch_id}")
-            path.getFileSystem(conf).delete(path, True)
+            pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/{levels}{BATCH_ID}={batch_id}")
+            fs = pattern.getFileSystem(conf)
+            for status in fs.globStatus(pattern) or []:
+                fs.delete(status.getPath(), True)
 
     def latest(self, spark: SparkSession, keys: list[str], values: list[str],
                upto: int | None = None, before: int | None = None,
