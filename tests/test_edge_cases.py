@@ -177,6 +177,7 @@ def lines_df(spark, values):
 
 
 def test_ad_line_parsing_and_rejects(spark):
+    # Click lines made up for the test, most of them deliberately malformed.
     values = ["1,a,b,u,ad,extra", "x,a,b,u,ad", "1,a", "", "1.5,a,b,u,ad", "-7,,c,u,1",
               "99999999999999999999,a,b,u,1", "1\n,a,b,u,1"]
     lines = lines_df(spark, values)
@@ -253,6 +254,7 @@ def launch(ts, uid='"u1"', mid='"m1"', extra=""):
 
 
 def test_launch_parsing_rules(spark):
+    # Launch lines made up for the test, several deliberately broken.
     values = [launch(DAY), launch(DAY, uid="42"), launch(DAY, uid='""'), launch(DAY, uid="null"),
               launch('"123"'), '{"logType":"startup","uid":"u2","ts":5}', "[1,2]", "null",
               "text", launch(DAY, uid="4.5")]
@@ -294,6 +296,7 @@ def test_dau_documents_have_stable_ids_and_explicit_nulls(spark):
 # -- intake -----------------------------------------------------------------------
 
 def test_intake_stamps_routes_and_rejects(spark):
+    # App-log bodies made up for the test; some are deliberately not JSON objects.
     rows = [(0, '{"type":"event","x":{"y":[1]},"ts":1}'), (1, '{"type":"Event"}'),
             (2, '{"type":"startup","ts":"9"}'), (3, "{}"), (4, "[1]"), (5, '"event"'),
             (6, "not json"), (7, '{"type":"event","pageId":12,"itemId":3000000000,'

@@ -30,8 +30,9 @@ def click(ts, user, ad="1", area="X", city="c"):
 
 
 def built_click_lines():
-    """Clicks of a few users; the bot 'b' crosses threshold 3 in batch 2 of the day,
-    and one of its early clicks arrives late (after its later clicks)."""
+    """Clicks made up for the test (one deliberately malformed line): the bot 'b'
+    crosses threshold 3 in batch 1 of the day, and one of its early clicks
+    arrives late (after its later clicks)."""
     b = DAY
     rows = [click(b + 10, "b"), click(b + 20, "b"),             # batch 0: 2
             click(b + 3010, "b"), click(b + 3020, "b"),         # batch 1: 4 -> ban at 1
@@ -125,6 +126,7 @@ def launch(seq_ts, uid, mid="m"):
 
 
 def test_dau_stream_first_micro_batch_wins(spark):
+    # Launch lines made up for the test, one deliberately broken.
     values = [launch(DAY + 5000, "a"), launch(DAY + 7000, "b"), "broken",
               launch(DAY + 1000, "a"), launch(DAY + 9000, "c"), launch(DAY - 10, "a")]
     lines = spark.createDataFrame(list(enumerate(values)), "arrival_seq BIGINT, value STRING")
@@ -142,6 +144,7 @@ def test_dau_stream_first_micro_batch_wins(spark):
 
 
 def test_intake_stream_idempotent_per_micro_batch(spark):
+    # Bodies made up for the test; the last one is deliberately not JSON.
     raw = spark.createDataFrame(
         [(0, '{"type":"event","a":1}'), (1, '{"type":"startup"}'), (2, "oops")],
         "arrival_seq BIGINT, body STRING").withColumn("received_at", F.timestamp_millis(F.lit(DAY)))
