@@ -115,6 +115,33 @@ def gate_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
                         | (F.col("batch") <= F.col("ban_batch"))))
 
 
+def gated_counts(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                 batch_ms: int = DEFAULT_BATCH_MS) -> DataFrame:
+    """Clicks counted per (user, day, area, city, ad, batch) with ``accepted``.
+
+    For reports that only count, the clicks are aggregated once, before any
+    join: the ban counters are summed from this aggregate and the ban table
+    is joined to it, not to every click, so a click bot's rows shrink to one
+    row per batch and city before the join.  Both branches read the same
+    aggregate, whose shuffle Spark computes once and reuses.
+    """
+    counted = (with_batch_and_day(clicks, batch_ms)
+               .groupBy("user_id", "day", "area", "city", "ad_id", "batch")
+               .agg(F.count(F.lit(1)).alias("n")))
+    per_batch = (counted.groupBy("user_id", "day", "ad_id", "batch")
+                 .agg(F.sum("n").alias("n")))
+    bans = ban_batches_from_counts(per_batch, threshold)
+    return (counted.join(bans, "user_id", "left")
+            .withColumn("accepted", F.col("ban_batch").isNull()
+                        | (F.col("batch") <= F.col("ban_batch"))))
+
+
+def city_totals_from_counts(gated: DataFrame) -> DataFrame:
+    """Accepted clicks per (day, area, city, ad) from :func:`gated_counts`."""
+    return (gated.where(F.col("accepted")).groupBy("day", "area", "city", "ad_id")
+            .agg(F.sum("n").cast("bigint").alias("click_count")))
+
+
 def accepted_clicks(gated: DataFrame) -> DataFrame:
     return gated.where(F.col("accepted"))
 

@@ -7,6 +7,7 @@ event-time batch, then count what was accepted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators import ads
 from shopstream.sources.tables import read_table
@@ -50,16 +51,23 @@ def ad_blocked_clicks(spark: SparkSession, root: str, threshold: int = ads.DEFAU
             .select(*ads.CLICK_COLUMNS, "batch"))
 
 
+def _gated_counts(spark: SparkSession, root: str, threshold: int, batch_ms: int) -> DataFrame:
+    clicks = ads.parse_ad_clicks(read_table(spark, root, "ad_click_lines"))
+    return ads.gated_counts(clicks, threshold, batch_ms)
+
+
 def ad_user_day_counts(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD,
                        batch_ms: int = ads.DEFAULT_BATCH_MS) -> DataFrame:
     """Accepted clicks per day, user and ad."""
-    return ads.user_day_counts(ads.accepted_clicks(_gated(spark, root, threshold, batch_ms)))
+    return (_gated_counts(spark, root, threshold, batch_ms).where("accepted")
+            .groupBy("day", "user_id", "ad_id")
+            .agg(F.sum("n").cast("bigint").alias("click_count")))
 
 
 def ad_clicks_by_city(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD,
                       batch_ms: int = ads.DEFAULT_BATCH_MS) -> DataFrame:
     """Accepted clicks per day, area, city and ad."""
-    return ads.clicks_by_city(ads.accepted_clicks(_gated(spark, root, threshold, batch_ms)))
+    return ads.city_totals_from_counts(_gated_counts(spark, root, threshold, batch_ms))
 
 
 def ad_clicks_by_area(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD,
@@ -100,4 +108,4 @@ def approx_ad_unique_clickers(spark: SparkSession, root: str,
                               batch_ms: int = ads.DEFAULT_BATCH_MS) -> DataFrame:
     """Estimated distinct clickers per day and ad."""
     return ads.unique_clickers_estimate(
-        ads.accepted_clicks(_gated(spark, root, threshold, batch_ms)))
+        _gated_counts(spark, root, threshold, batch_ms).where("accepted"))
