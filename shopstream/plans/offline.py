@@ -41,11 +41,26 @@ def cohort_actions(spark: SparkSession, root: str, start_date: str | None = DEFA
                                 **_cohort_bounds(start_date, end_date, min_age, max_age))
 
 
-# Example attribute lists for the narrowed cohort: women (in the spellings the
-# profile table carries), the first twenty cities, the first ten categories.
-DEFAULT_GENDERS = ("female", "F", "f", "Female")
-DEFAULT_CITY_IDS = tuple(range(1, 21))
-DEFAULT_CATEGORY_IDS = ("1", "2", "3", "4", "5", "6", "7", "8", "9", "10")
+# An example of narrowing: women (in the spellings the profile table carries),
+# the first twenty cities and the first ten categories.
+EXAMPLE_GENDERS = ("female", "F", "f", "Female")
+EXAMPLE_CITY_IDS = tuple(range(1, 21))
+EXAMPLE_CATEGORY_IDS = ("1", "2", "3", "4", "5", "6", "7", "8", "9", "10")
+
+# DuckDB statement of the cohort narrowed by the example lists above.
+NARROWED_COHORT_SQL = """
+SELECT a.*
+FROM user_visit_action a
+WHERE a.date BETWEEN '2025-11-05' AND '2025-11-12'
+  AND a.user_id IN (SELECT user_id FROM user_info WHERE age BETWEEN 20 AND 50
+                    AND gender IN ('female', 'F', 'f', 'Female'))
+  AND a.city_id BETWEEN 1 AND 20
+  AND (CAST(a.click_category_id AS VARCHAR) IN ('1','2','3','4','5','6','7','8','9','10')
+       OR coalesce(len(list_intersect(string_split(a.order_category_ids, ','),
+                ['1','2','3','4','5','6','7','8','9','10'])) > 0, false)
+       OR coalesce(len(list_intersect(string_split(a.pay_category_ids, ','),
+                ['1','2','3','4','5','6','7','8','9','10'])) > 0, false))
+"""
 
 
 def cohort_attribute_filters(spark: SparkSession, root: str,
@@ -54,12 +69,12 @@ def cohort_attribute_filters(spark: SparkSession, root: str,
                              min_age: int | None = DEFAULT_MIN_AGE,
                              max_age: int | None = DEFAULT_MAX_AGE,
                              professions: Sequence[str] | None = None,
-                             genders: Sequence[str] | None = DEFAULT_GENDERS,
-                             city_ids: Sequence[int] | None = DEFAULT_CITY_IDS,
+                             genders: Sequence[str] | None = None,
+                             city_ids: Sequence[int] | None = None,
                              keywords: Sequence[str] | None = None,
-                             category_ids: Sequence[str] | None = DEFAULT_CATEGORY_IDS
-                             ) -> DataFrame:
-    """The cohort narrowed by optional attribute lists (OR within, AND between)."""
+                             category_ids: Sequence[str] | None = None) -> DataFrame:
+    """The cohort narrowed by optional attribute lists (OR within, AND between);
+    a list left out (or empty) does not narrow."""
     return cohort.select_cohort(read_table(spark, root, "user_visit_action"),
                                 read_table(spark, root, "user_info"),
                                 **_cohort_bounds(start_date, end_date, min_age, max_age),

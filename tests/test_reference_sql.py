@@ -42,3 +42,16 @@ def test_gate_with_low_threshold_matches_reference_sql(spark, sf001, name):
     if name == "ad_blacklist":
         assert len(expected) > 0
     _compare(got, expected)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_narrowed_cohort_matches_reference_sql(spark, sf):
+    from shopstream.plans import offline
+
+    root = data_dir(sf)
+    got = offline.cohort_attribute_filters(
+        spark, root, genders=offline.EXAMPLE_GENDERS, city_ids=offline.EXAMPLE_CITY_IDS,
+        category_ids=offline.EXAMPLE_CATEGORY_IDS)
+    expected = run_sql(root, offline.NARROWED_COHORT_SQL)
+    assert 0 < len(expected) < run_sql(root, reference_sql.statement("cohort_actions")).shape[0]
+    _compare(got, expected)
