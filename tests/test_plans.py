@@ -54,7 +54,7 @@ def test_top_k_is_partial_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in final
 
 
-def test_library_imports_without_entry_or_checks():
+def test_library_modules_import_on_their_own():
     for mod in ("shopstream.plans.offline", "shopstream.plans.ads", "shopstream.plans.activity",
                 "shopstream.plans.intake", "shopstream.plans.sales", "shopstream.plans.warehouse",
                 "shopstream.streaming.ads", "shopstream.streaming.dau",
