@@ -333,3 +333,16 @@ def test_sale_conform_casts(spark):
     got = sales.conform(spark.createDataFrame(rows, ddl)).collect()
     assert [r.user_age for r in got] == [25, 25, 31, None, None, None, -3]
     assert {r.order_price for r in got} == {0.0} and {r.order_count for r in got} == {2}
+
+
+def test_attribute_lists_match_the_row_that_meets_the_age_bounds(spark):
+    acts = actions_df(spark, [action(user=1), action(user=2)])
+    # User 1 registered twice: a 30-year-old student and a 60-year-old engineer.
+    users = users_df(spark, [(1, "a", None, 30, "student", "M"),
+                             (1, "a2", None, 60, "engineer", "M"),
+                             (2, "b", None, 40, "engineer", None)])
+    got = cohort.select_cohort(acts, users, min_age=20, max_age=50, professions=["engineer"])
+    assert collect(got, "user_id") == [(2,)]
+    either = cohort.select_cohort(acts, users, professions=["engineer"])
+    assert collect(either, "user_id") == [(1,), (2,)]
+    assert cohort.select_cohort(acts, users, genders=["M"], keywords=[]).count() == 1
