@@ -178,3 +178,19 @@ def test_sliding_publication_with_bounded_state(spark, sf001):
     snapshots = engine.window_state.read(spark)
     assert snapshots.select(BATCH_ID_COL).distinct().count() <= 2
     assert snapshots.where(f"{BATCH_ID_COL} = 3").count() < engine.clicks.read(spark).count() / 10
+
+
+def test_empty_micro_batches_change_nothing(spark):
+    lines = spark.createDataFrame(list(enumerate(built_click_lines())),
+                                  "arrival_seq BIGINT, value STRING")
+    empty = lines.limit(0)
+    engine = AdClickStream(tempfile.mkdtemp(prefix="adempty-"), threshold=3)
+    engine.process(empty, 0)
+    engine.process(lines, 1)
+    engine.process(empty, 2)
+    parsed = ads.parse_ad_clicks(lines)
+    by_city = ads.clicks_by_city(ads.accepted_clicks(ads.gate_clicks(parsed, 3)))
+    assert same_rows(engine.totals(spark), by_city)
+    job = DailyActiveUserStream(tempfile.mkdtemp(prefix="dauempty-"))
+    job.process(empty, 0)
+    assert job.table(spark).count() == 0
