@@ -101,3 +101,21 @@ def test_colon_keys_round_trip_last_part(spark):
     keyed = df.select(colon_key("d", "a", "c").alias("k"))
     back = keyed.select(*[p.alias(f"p{i}") for i, p in enumerate(split_colon_key("k", 3))]).first()
     assert tuple(back) == ("2025-11-10", "X", "Port:Lanner")
+
+
+def test_offline_report_run_stores_tables_under_one_run_id(spark, sf001):
+    from shopstream.plans import offline
+
+    location = tempfile.mkdtemp(prefix="reports-")
+    first = warehouse.offline_report_run(spark, sf001, task_id="run-a", with_sessions=True,
+                                         location=location)
+    rows = sorted(map(tuple, first.collect()))
+    again = warehouse.offline_report_run(spark, sf001, task_id="run-a", with_sessions=True,
+                                         location=location)
+    assert sorted(map(tuple, again.collect())) == rows and len(rows) == 10
+    sessions = spark.table(f"{warehouse.REPORT_DATABASE}.category_top10_session_count")
+    expected = offline.top_category_sessions(spark, sf001, task_id="run-a")
+    assert sorted(map(tuple, sessions.collect())) == sorted(map(tuple, expected.collect()))
+    area = spark.table(f"{warehouse.REPORT_DATABASE}.area_hotproduct_top3")
+    assert area.count() == offline.area_top_products(spark, sf001).count()
+    assert {r.task_id for r in sessions.select("task_id").distinct().collect()} == {"run-a"}
