@@ -25,7 +25,10 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream.llm.tables import read
 
 SHORT_WORD = 200
 NEVER = 1 << 60
@@ -203,3 +206,12 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id",
     source = docs.select(id_col, text_col)
     kind = source.schema[0].dataType.simpleString()
     return source.mapInArrow(run, f"`{id_col}` {kind}, {ENCODED}")
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token count and digests of ids and decoded text for every document."""
+    encoded = encode_documents(read(spark, root, "documents"), load_definition())
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

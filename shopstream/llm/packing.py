@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.llm.bpe import encoder, rows_in_parts
+from shopstream.llm.bpe import encoder, load_definition, rows_in_parts
+from shopstream.llm.tables import read
 
 ROW_TOKENS = 2048
 BLOCK_TOKENS = 1 << 22
@@ -128,3 +129,8 @@ def pack_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", tex
         return rows_in_parts(batch, 256)
 
     return docs.selectExpr(f"CAST(`{id_col}` AS BIGINT)", f"`{text_col}`").mapInArrow(run, PACKED_DDL)
+
+
+def training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as packed training rows of 2,048 tokens."""
+    return pack_documents(read(spark, root, "documents"), load_definition())
