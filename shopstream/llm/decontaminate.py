@@ -43,9 +43,11 @@ def seed_hashes(words: Column, masks: tuple[str, ...]) -> Column:
 
 def seeds(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
     """``key``, ``seed`` and ``at`` (first word) for every window; ``texts`` has ``words``."""
-    windows = F.size("words") - len(masks[0]) + 1
-    return texts.select(key, windows.alias("windows"), F.posexplode(seed_hashes(F.col("words"), masks))
-                        .alias("at", "seed")).select(key, "seed", (F.col("at") % F.col("windows")).alias("at"))
+    # The hashes are a column of their own: an explode over a plain column is compiled.
+    hashed = texts.select(key, (F.size("words") - len(masks[0]) + 1).alias("windows"),
+                          seed_hashes(F.col("words"), masks).alias("seeds"))
+    return hashed.select(key, "windows", F.posexplode("seeds").alias("at", "seed")) \
+        .select(key, "seed", (F.col("at") % F.col("windows")).alias("at"))
 
 
 def best_overlap(item: Column, doc: Column, shift: Column) -> Column:
