@@ -43,11 +43,12 @@ def seed_hashes(words: Column, masks: tuple[str, ...]) -> Column:
 
 def seeds(texts: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
     """``key``, ``seed`` and ``at`` (first word) for every window; ``texts`` has ``words``."""
-    # The hashes are a column of their own: an explode over a plain column is compiled.
+    # The hashes are a column of their own, so that the explode is compiled.  It is an outer one
+    # because Spark would put a filter below an inner one, which hashes all words once per window.
     hashed = texts.select(key, (F.size("words") - len(masks[0]) + 1).alias("windows"),
                           seed_hashes(F.col("words"), masks).alias("seeds"))
-    return hashed.select(key, "windows", F.posexplode("seeds").alias("at", "seed")) \
-        .select(key, "seed", (F.col("at") % F.col("windows")).alias("at"))
+    return hashed.select(key, "windows", F.posexplode_outer("seeds").alias("at", "seed")) \
+        .where("at IS NOT NULL").select(key, "seed", (F.col("at") % F.col("windows")).alias("at"))
 
 
 def best_overlap(item: Column, doc: Column, shift: Column) -> Column:

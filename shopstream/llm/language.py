@@ -83,12 +83,6 @@ def fit(texts: DataFrame, text_col: str, label_col: str, rows: int = TRAINING_RO
     return TextModel(languages, np.log(np.column_stack([shares, unknown])))
 
 
-def _softmax(scores: Column) -> Column:
-    """Probabilities from an array of log scores."""
-    powers = F.transform(scores, lambda x: F.exp(x - F.array_max(scores)))
-    return F.transform(powers, lambda x: x / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
-
-
 def _totals(votes: DataFrame, key: str, n: int, name: str) -> DataFrame:
     """Summed votes for each value of ``key``, as an array with one number per language."""
     sums = votes.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"{name}_key")) \
@@ -112,10 +106,12 @@ def identify_languages(texts: DataFrame, model: TextModel, ids: list[str], text_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in rows_in_parts(whole):
-                found = [None if not (t or "").strip() else shipped.value.log_likelihoods(t).tolist()
+                found = [None if not (t or "").strip() else shipped.value.log_likelihoods(t)
                          for t in batch.column(batch.num_columns - 1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.float64()))],
-                                                 names=[*names, "likelihood"])
+                shares = [None if f is None else np.exp(f - f.max()) / np.exp(f - f.max()).sum() for f in found]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:-1], *[pa.array(c, pa.list_(pa.float64())) for c in (found, shares)]],
+                    names=[*names, "likelihood", "votes"])
 
     host = F.lower(host_col)
     labels = F.split(host, r"\.")
@@ -126,8 +122,7 @@ def identify_languages(texts: DataFrame, model: TextModel, ids: list[str], text_
         F.when(F.size(labels) > 1, F.element_at(labels, -1)).alias("suffix"), F.col(text_col).alias("text"))
     names = source.columns[:-1]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in source.schema[:-1])
-    scored = stored(source.mapInArrow(score, f"{schema}, likelihood array<double>")
-                    .withColumn("votes", _softmax(F.col("likelihood"))))
+    scored = stored(source.mapInArrow(score, f"{schema}, likelihood array<double>, votes array<double>"))
 
     everywhere = scored.agg(*[F.coalesce(F.sum(F.get("votes", F.lit(i))), F.lit(0.0)) for i in range(n)]).first()
     overall = [(v + 1.0) / (sum(everywhere) + n) for v in everywhere]
@@ -155,13 +150,17 @@ def identify_languages(texts: DataFrame, model: TextModel, ids: list[str], text_
     fused = F.array(*[F.get("likelihood", F.lit(i)) + F.log(host_prior[i]) + trust("declared_votes", i)
                       + trust("suffix_votes", i) for i in range(n)])
     names_of = F.array(*map(F.lit, [*model.languages, UNKNOWN]))
-    best = lambda scores: F.get(names_of, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
-    out = known.withColumn("posterior", _softmax(fused))
+
+    def best(scores: str) -> Column:
+        return F.get(names_of, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+
+    out = known.withColumn("fused", fused)
+    odds = sum((F.exp(F.get("fused", F.lit(i)) - F.array_max("fused")) for i in range(n)), F.lit(0.0))
     return out.select(
         *[F.col(f"id_{i}").alias(f.name) for i, f in enumerate(kinds)],
-        F.when(F.col("likelihood").isNull(), UNKNOWN).otherwise(best(F.col("posterior"))).alias("language"),
-        F.when(F.col("likelihood").isNull(), 1.0).otherwise(F.array_max("posterior")).alias("probability"),
-        F.when(F.col("likelihood").isNull(), UNKNOWN).otherwise(best(F.col("likelihood"))).alias("text_language"))
+        F.when(F.col("likelihood").isNull(), UNKNOWN).otherwise(best("fused")).alias("language"),
+        F.when(F.col("likelihood").isNull(), 1.0).otherwise(1 / odds).alias("probability"),
+        F.when(F.col("likelihood").isNull(), UNKNOWN).otherwise(best("likelihood")).alias("text_language"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     source = docs.select(id_col, text_col)
     vocabulary = sorted({word for t in [*phrases, *notices] for word in t.split()})
     words = F.split(F.lower(text_col), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    used = source.select(words.alias("words")).select(F.explode("words").alias("word"))
+    used = source.select(words.alias("words")).select(F.explode_outer("words").alias("word"))
     counts = used.where(F.col("word").isin(vocabulary)).groupBy("word").count().collect()
     templates = rank_templates(phrases, notices, threshold, {r[0]: r[1] for r in counts})
 
