@@ -216,7 +216,7 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, ope
     lengths = stops - starts
     width = int(lengths.max())
     padded = np.concatenate([data, np.zeros(width, np.uint8)])
-    rows = padded[starts[:, None] + np.arange(width)]
+    rows = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
     rows[np.arange(width) >= lengths[:, None]] = 0
     order = np.argsort(rows.view(f"V{width}").ravel(), kind="stable")
     rows, lengths = rows[order], lengths[order]
