@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column | str) -> Column:
+    """The VARIANT of a text that is exactly one JSON value, else null.
+
+    The parser stops after the first value, so the text is parsed as the only element of an
+    array: anything behind the value breaks the array or adds an element.  A text that
+    closes the array itself does not parse as a member of an object.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
+    alone = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    single = F.try_variant_get(alone, "$[1]", "variant").isNull() & (~c.rlike(r"\}\s*\]") | member.isNotNull())
+    return F.when(single, F.try_variant_get(alone, "$[0]", "variant"))
 
 
 def with_parsed(df: DataFrame, text: str, name: str = "v") -> DataFrame:

@@ -80,6 +80,15 @@ def daily_active_users(launches: DataFrame) -> DataFrame:
                            for c in LAUNCH_COLUMNS])
 
 
+def first_launch_hours(launches: DataFrame) -> DataFrame:
+    """Day, user and hour of each user's earliest launch of each UTC day.
+
+    Hourly counts need no other column, so only the smallest timestamp is shuffled.
+    """
+    return (launches.groupBy("log_date", "uid").agg(F.min("ts").alias("ts"))
+            .select("log_date", "uid", utc_hour("ts").alias("log_hour")))
+
+
 def dau_count(dau: DataFrame, day: str) -> DataFrame:
     """One row: the number of DAU rows of ``day`` (0 when none)."""
     return (dau.where(F.col("log_date") == F.lit(day))

@@ -21,7 +21,9 @@ def sale_detail_day(sales: DataFrame, dt: str) -> DataFrame:
 
 def whole_number(text: str, spark_type: str) -> Column:
     """Trimmed decimal text truncated toward zero; empty or non-numeric gives null."""
-    return F.trim(F.col(text)).try_cast("decimal(38,10)").try_cast(spark_type)
+    # A cast to a decimal rounds its last digit, so the fraction is cut short first.
+    short = F.regexp_replace(F.trim(F.col(text)), r"^([+-]?\d*\.\d{0,9})\d*$", "$1")
+    return short.try_cast("decimal(38,10)").try_cast(spark_type)
 
 
 def conform(sales: DataFrame) -> DataFrame:

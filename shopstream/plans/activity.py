@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import activity
-from shopstream.session import path_join, run_folder
+from shopstream.session import job_folder, path_join
 from shopstream.sinks.bulk import write_bulk_documents
 from shopstream.sources.tables import read_table
 
@@ -34,12 +34,12 @@ def dau_count(spark: SparkSession, root: str, day: str = DEFAULT_DATE) -> DataFr
 
 def dau_by_hour(spark: SparkSession, root: str, day: str = DEFAULT_DATE) -> DataFrame:
     """Daily active users of one date by hour of first launch."""
-    return activity.dau_by_hour(daily_active_users(spark, root), day)
+    return activity.dau_by_hour(activity.first_launch_hours(launch_parse(spark, root)), day)
 
 
 def dau_vs_previous_day(spark: SparkSession, root: str, day: str = DEFAULT_DATE) -> DataFrame:
     """Hourly DAU of a date beside the day before."""
-    return activity.dau_vs_previous_day(daily_active_users(spark, root), day)
+    return activity.dau_vs_previous_day(activity.first_launch_hours(launch_parse(spark, root)), day)
 
 
 def dau_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +60,6 @@ def dau_index_documents(spark: SparkSession, root: str, out_dir: str | None = No
     rather than duplicates (the partitions written are overwritten).
     """
     docs = activity.dau_documents(daily_active_users(spark, root))
-    out_dir = out_dir or path_join(run_folder(spark, "dau_index"), "documents")
+    out_dir = out_dir or path_join(job_folder(spark, "dau_index"), "documents")
     write_bulk_documents(docs, out_dir, "doc_id", "document", partition_by="log_date")
     return docs

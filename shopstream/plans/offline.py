@@ -170,6 +170,6 @@ def approx_category_session_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every input table."""
-    return counts.row_counts({name: read_table(spark, root, name, spread=False)
+    return counts.row_counts({name: read_table(spark, root, name)
                               for name in schemas.TABLES})
 

@@ -26,6 +26,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object may repeat a member name; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -72,6 +74,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return _join(checkpoint_root(spark), "shopstream", job, uuid.uuid4().hex)
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The fixed folder of ``job`` under the shared root: a re-run replaces what it holds."""
+    return _join(checkpoint_root(spark), "shopstream", job)
+
+
 def path_join(root: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     return _join(root, *parts)

@@ -30,7 +30,9 @@ class KeyedTable:
         schema = schemas.struct_of(f"{self.ddl}, {VERSION} BIGINT")
         try:
             return spark.read.schema(schema).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return schemas.empty_frame(spark, schema)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:

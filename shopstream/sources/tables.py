@@ -18,29 +18,11 @@ def table_path(root: str, name: str) -> str:
     return path_join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one input table and bind it to its fixed schema by column name.
-
-    With ``spread``, a table that arrives in fewer splits than the session
-    has cores (a few small files, or one unsplittable row group) is dealt
-    round-robin over the cores, so parsing and map-side aggregation run in
-    parallel.  A large input already has more splits than cores and is read
-    as it is, with no extra shuffle.
-    """
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one input table and bind it to its fixed schema by column name."""
     df = spark.read.parquet(table_path(root, name))
     ddl = schemas.TABLES.get(name)
-    if ddl is not None:
-        df = df.to(schemas.struct_of(ddl))
-    return spread_over_cores(df) if spread else df
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Deal ``df`` round-robin over the cores when it has fewer partitions than
-    the session has cores; otherwise return it unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df if ddl is None else df.to(schemas.struct_of(ddl))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

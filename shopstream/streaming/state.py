@@ -6,7 +6,7 @@ Reading the state means reading the log up to some id.  To keep that read
 bounded on a long-running stream, a table with a ``merge`` rule can be
 compacted: the merged rows of the whole log up to id N are written as a
 snapshot under N in a separate folder, and later reads start from the newest
-snapshot at or below their bound plus the log partitions after it.
+snapshot below their bound plus the log partitions after it.
 """
 
 from __future__ import annotations
@@ -54,7 +54,9 @@ class StateTable:
     def _read_path(self, spark: SparkSession, path: str) -> DataFrame:
         try:
             return spark.read.schema(self.schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return schemas.empty_frame(spark, self.schema)
 
     def snapshots(self, spark: SparkSession) -> list[int]:
@@ -71,13 +73,21 @@ class StateTable:
     def read(self, spark: SparkSession, before: int | None = None,
              upto: int | None = None) -> DataFrame:
         """The state as of earlier micro-batches (``before``) or up to one (``upto``)."""
-        bound = upto if upto is not None else (before - 1 if before is not None else None)
+        bound = before - 1 if before is not None else upto
         log = self._read_path(spark, self.path)
         if bound is not None:
             log = log.where(F.col(BATCH_ID) <= F.lit(bound))
         if self.merge is None:
             return log
-        base = [s for s in self.snapshots(spark) if bound is None or s <= bound]
+        # A crash can leave the snapshot of the micro-batch in progress incomplete, so only
+        # those of earlier ones are read.  Without a bound, the newest log tells which it was.
+        known = self.snapshots(spark)
+        limit = before if before is not None else upto
+        if limit is None and known:
+            limit = log.agg(F.max(BATCH_ID)).first()[0]
+            base = [s for s in known if limit is not None and s < limit] or known[:-1]
+        else:
+            base = [s for s in known if s < limit] if known else []
         if not base:
             return log
         snapshot = (self._read_path(spark, self.snapshot_path)
