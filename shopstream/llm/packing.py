@@ -9,15 +9,21 @@ longer than a row is first cut into row-length segments; no token is lost.
 
 from __future__ import annotations
 
+import base64
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.llm.bpe import encoder, load_definition, rows_in_parts
+from shopstream.llm.bpe import rows_in_parts
 from shopstream.llm.tables import read
 
+# How the byte-level vocabulary splits a text before it merges.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROW_TOKENS = 2048
 BLOCK_TOKENS = 1 << 22
 PACKED = pa.schema([
@@ -27,6 +33,19 @@ PACKED_DDL = ("ids binary, positions binary, cu_seqlens array<int>, doc_ids arra
               "doc_starts array<bigint>, n_tokens int")
 
 
+def load_ranks(path: str | None = None) -> bytes:
+    """A file of token ranks; by default the byte-level vocabulary in ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+@lru_cache(maxsize=1)
+def byte_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The encoding of a file of token ranks, built once per Python process."""
+    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
+
+
 class FreeSpace:
     """Open rows by free space, with a segment tree to find the tightest fit."""
 
@@ -97,7 +116,7 @@ def pack_block(docs: list[tuple[int | None, bytes]], row_tokens: int, pad_id: in
         [pa.array(c, f.type) for c, f in zip(columns, PACKED, strict=True)], schema=PACKED)
 
 
-def pack_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
+def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
                    row_tokens: int = ROW_TOKENS, pad_id: int = 0) -> DataFrame:
     """Tokenize whole texts and pack them into rows of ``row_tokens`` ids.
 
@@ -109,14 +128,14 @@ def pack_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", tex
     appear in no row.  Repeated rows are packed as often as they occur; a null id
     stays null.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, block, held = encoder(shipped.value), [], 0
+        encode, block, held = byte_encoding(shipped.value).encode_ordinary, [], 0
         for whole in batches:
             for batch in rows_in_parts(whole):
                 for doc_id, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
-                    ids = b"".join([p[0] for p in words.pieces(text or "")])
+                    ids = np.array(encode(text or ""), "<i4").tobytes()
                     block.append((doc_id, ids))
                     held += len(ids) // 4
                     if held >= BLOCK_TOKENS:
@@ -133,4 +152,4 @@ def pack_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", tex
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed training rows of 2,048 tokens."""
-    return pack_documents(read(spark, root, "documents"), load_definition())
+    return pack_documents(read(spark, root, "documents"), load_ranks())

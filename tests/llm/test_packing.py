@@ -4,8 +4,7 @@ import random
 
 import numpy as np
 
-from shopstream.llm import bpe
-from shopstream.llm.packing import best_fit_decreasing, pack_documents
+from shopstream.llm.packing import best_fit_decreasing, byte_encoding, load_ranks, pack_documents
 
 
 def plain_best_fit(sizes, capacity):
@@ -37,12 +36,12 @@ def test_tree_search_finds_the_tightest_row():
 
 
 def test_every_token_comes_back(spark):
-    draw, definition = random.Random(4), bpe.load_definition()
+    draw, ranks = random.Random(4), load_ranks()
     texts = [" ".join(draw.choices(["alpha", "be", "gamma!", "42"], k=k)) for k in (0, 1, 3, 90, 500, 7, 7, 31)]
     rows = [*enumerate(texts), (90, None), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    words, found = bpe.encoder(definition), {}
-    for row in pack_documents(docs, definition, row_tokens=32, pad_id=9).collect():
+    encode, found = byte_encoding(ranks).encode_ordinary, {}
+    for row in pack_documents(docs, ranks, row_tokens=32, pad_id=9).collect():
         ids, positions = (np.frombuffer(row[c], "<i4") for c in ("ids", "positions"))
         assert len(ids) == len(positions) == 32 and row.cu_seqlens[-1] == row.n_tokens
         assert set(ids[row.n_tokens:]) <= {9}
@@ -50,5 +49,5 @@ def test_every_token_comes_back(spark):
             assert list(positions[a:b]) == list(range(b - a))
             found.setdefault(doc, {})[start] = list(ids[a:b])
     assert {d: sum((p for _, p in sorted(parts.items())), []) for d, parts in found.items()} == \
-        {d: ids for d, t in rows if (ids := words.encode(t or ""))}
-    assert pack_documents(docs.limit(0), definition).count() == 0
+        {d: ids for d, t in rows if (ids := encode(t or ""))}
+    assert pack_documents(docs.limit(0), ranks).count() == 0
