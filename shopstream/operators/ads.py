@@ -8,12 +8,12 @@ exceeds the threshold.  A click is accepted when its user has no ban batch or
 its batch is at or before it, so the batch that crosses the threshold still
 counts and later clicks of the user, on any ad or day, do not.
 
-Scale notes: counting per (user, day, ad, batch) is aggregated map-side, so a
-click bot's share of the rows shrinks to one row per batch before any
-shuffle; the running-sum window then sees at most one row per batch of a day
-(28,800 at 3 s) per group.  The ban table has one row per banned user and is
-joined back with adaptive execution, which broadcasts it when it is small and
-splits the partition of a hot user otherwise.
+Scale notes: only a user with more clicks than the threshold can be banned, so
+clicks are counted per user first (combined before the shuffle) and the running
+sums see the clicks of those few users alone.  The ban table, one row per banned
+user, is stored and broadcast after a check of its size, so the clicks
+themselves are not shuffled to be gated; a ban table beyond the bound is joined
+by a shuffle, where adaptive execution splits the partition of a hot user.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.keys import colon_key
 from shopstream.operators.approx import DEFAULT_LG_K, distinct_estimate
+from shopstream.operators.joins import stored_side
 from shopstream.functions.ranking import ranking_json
 from shopstream.functions.timefmt import MS_PER_MINUTE, floor_div, utc_day, utc_hour_minute
 
@@ -101,7 +102,10 @@ def ban_batches_from_counts(counts: DataFrame, threshold: int = DEFAULT_THRESHOL
 def ban_batches(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
                 batch_ms: int = DEFAULT_BATCH_MS) -> DataFrame:
     """One row per banned user: ``user_id`` and ``ban_batch``."""
-    return ban_batches_from_counts(batch_counts(with_batch_and_day(clicks, batch_ms)), threshold)
+    busy = (clicks.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > threshold).select("user_id"))
+    suspects = clicks.join(stored_side(busy), "user_id", "left_semi")
+    return ban_batches_from_counts(batch_counts(with_batch_and_day(suspects, batch_ms)), threshold)
 
 
 def gate_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
@@ -109,39 +113,12 @@ def gate_clicks(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     """Parsed clicks with ``batch``, ``day``, ``ban_batch`` and ``accepted``."""
     staged = with_batch_and_day(clicks, batch_ms)
     if bans is None:
-        bans = ban_batches_from_counts(batch_counts(staged), threshold)
+        bans = stored_side(ban_batches(clicks, threshold, batch_ms))
     return (staged.join(bans, "user_id", "left")
             .withColumn("accepted", F.col("ban_batch").isNull()
                         | (F.col("batch") <= F.col("ban_batch"))))
 
 
-def gated_counts(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                 batch_ms: int = DEFAULT_BATCH_MS) -> DataFrame:
-    """Clicks counted per (user, day, area, city, ad, batch) with ``accepted``.
-
-    For reports that only count, the clicks are aggregated once, before any
-    join: the ban counters are summed from this aggregate and the ban table
-    is joined to it, not to every click, so a click bot's rows shrink to one
-    row per batch and city before the join.  Both branches read the same
-    aggregate, whose shuffle Spark computes once and reuses.
-    """
-    counted = (with_batch_and_day(clicks, batch_ms)
-               .groupBy("user_id", "day", "area", "city", "ad_id", "batch")
-               .agg(F.count(F.lit(1)).alias("n")))
-    per_batch = (counted.groupBy("user_id", "day", "ad_id", "batch")
-                 .agg(F.sum("n").alias("n")))
-    bans = ban_batches_from_counts(per_batch, threshold)
-    return (counted.join(bans, "user_id", "left")
-            .withColumn("accepted", F.col("ban_batch").isNull()
-                        | (F.col("batch") <= F.col("ban_batch"))))
-
-
-def city_totals_from_counts(gated: DataFrame) -> DataFrame:
-    """Accepted clicks per (day, area, city, ad) from :func:`gated_counts`."""
-    return (gated.where(F.col("accepted")).groupBy("day", "area", "city", "ad_id")
-            .agg(F.sum("n").cast("bigint").alias("click_count")))
-
-
 def accepted_clicks(gated: DataFrame) -> DataFrame:
     return gated.where(F.col("accepted"))
 

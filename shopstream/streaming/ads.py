@@ -22,8 +22,8 @@ State, under ``state_dir`` (see :class:`shopstream.streaming.state.StateTable`):
 ``rankings``
     A log of the top-n ranking (JSON and rows) of every (day, area) touched.
 ``window_state``, ``publications``, ``progress``
-    The clicks of the last hour plus the allowed lateness (per user, ad,
-    event-time batch and slide pane), the last-hour counts per ad and minute
+    The clicks of the last hour (per user, ad, event-time batch and slide
+    pane), the last-hour counts per ad and minute
     published for the newest slide end, and that slide end.  Each
     micro-batch writes a new window snapshot from the previous one and its
     own clicks, dropping panes that fell out of the window, so this state
@@ -39,12 +39,12 @@ users whose ban moved, and the totals of the keys it changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.ranking import ranking_json
-from shopstream.functions.timefmt import MS_PER_MINUTE, floor_div, utc_hour_minute
+from shopstream.functions.timefmt import MS_PER_DAY, MS_PER_MINUTE, floor_div, utc_day, utc_hour_minute
 from shopstream.operators import ads
 from shopstream.operators.joins import broadcast_if_small
 from shopstream.streaming.state import BATCH_ID, StateTable, latest_per_key
@@ -52,6 +52,9 @@ from shopstream.streaming.state import BATCH_ID, StateTable, latest_per_key
 CITY_KEY = ["day", "area", "city", "ad_id"]
 GROUP_KEY = ["user_id", "day", "ad_id"]
 DEFAULT_SLIDE_MS = 6_000
+# Stands in the state for the day of a click whose time lies beyond the calendar: unlike
+# null it equals itself in joins and filters.
+NO_DAY = "undated"
 HOUR_MS = 3_600_000
 
 
@@ -66,12 +69,10 @@ class AdClickStream:
     def __init__(self, state_dir: str, threshold: int = ads.DEFAULT_THRESHOLD,
                  batch_ms: int = ads.DEFAULT_BATCH_MS, top_n: int = ads.DEFAULT_TOP_N,
                  slide_ms: int = DEFAULT_SLIDE_MS, window_ms: int = HOUR_MS,
-                 publish_last_hour: bool = True, lateness_ms: int = 10 * 60_000,
-                 compact_every: int = 10):
+                 publish_last_hour: bool = True, compact_every: int = 10):
         self.state_dir = state_dir
         self.compact_every = compact_every
         self.publish_last_hour = publish_last_hour
-        self.lateness_ms = lateness_ms
         self._own_snapshots: list[int] = []
         self.threshold = threshold
         self.batch_ms = batch_ms
@@ -134,7 +135,8 @@ class AdClickStream:
             changed = (self.bans.read_log(spark, batch_id)
                        .select("user_id", "ban_batch").join(old_bans, "user_id", "left")
                        .persist())
-            bans = self.current_bans(spark, upto=batch_id).persist()
+            known = self.current_bans(spark, upto=batch_id).persist()
+            bans = broadcast_if_small(known)
             try:
                 self._update_totals(spark, delta, changed, bans, batch_id)
                 touched = (self.city_totals.read_log(spark, batch_id)
@@ -145,7 +147,7 @@ class AdClickStream:
                     self._publish_last_hour(spark, delta, bans, batch_id)
             finally:
                 changed.unpersist()
-                bans.unpersist()
+                known.unpersist()
         finally:
             delta.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
@@ -154,6 +156,7 @@ class AdClickStream:
 
     def _aggregate(self, parsed: DataFrame) -> DataFrame:
         staged = ads.with_batch_and_day(parsed, self.batch_ms).withColumns({
+            "day": F.coalesce("day", F.lit(NO_DAY)),
             "pane": floor_div("ts", self.slide_ms),
             "minute_ms": floor_div("ts", MS_PER_MINUTE) * F.lit(MS_PER_MINUTE),
         })
@@ -240,9 +243,10 @@ class AdClickStream:
                            batch_id: int) -> None:
         """Advance the bounded window state and publish the last-hour counts.
 
-        The slide end is the last one not after the newest accepted click in
-        the window state; panes older than ``as_of - window - lateness`` are
-        dropped from the new snapshot.
+        The slide end is the last one not after the newest accepted click.
+        Panes before its window are dropped from the new snapshot.  A late line
+        can ban the user of the newest clicks and so move the slide end back;
+        the window is then rebuilt from the full click state.
         """
         cols = ["user_id", "ad_id", "batch", "pane", "minute_ms"]
         prev = (self.progress.read(spark, before=batch_id)
@@ -253,16 +257,17 @@ class AdClickStream:
             parts.append(self.window_state.read_log(spark, prev[BATCH_ID])
                          .select(*cols, "n", "max_ts"))
         combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        as_of = self._slide_end(combined, bans)
+        if prev is not None and (as_of is None or as_of < prev["as_of_ms"]):
+            combined = self.clicks.read(spark, upto=batch_id).select(*cols, "n", "max_ts")
+            as_of = self._slide_end(combined, bans)
+        if as_of is None:
+            if prev is None:
+                return
+            as_of = prev["as_of_ms"]
         combined = combined.groupBy(*cols).agg(F.sum("n").alias("n"),
                                                F.max("max_ts").alias("max_ts"))
-        newest = (self._accepted(combined, bans).agg(F.max("max_ts").alias("m")).first()["m"])
-        if newest is not None:
-            as_of = (newest // self.slide_ms) * self.slide_ms
-        elif prev is not None:
-            as_of = prev["as_of_ms"]
-        else:
-            return
-        lower = (as_of - self.window_ms - self.lateness_ms) // self.slide_ms
+        lower = (as_of - self.window_ms) // self.slide_ms
         self.window_state.write(combined.where(F.col("pane") >= lower), batch_id)
         snapshot = self.window_state.read_log(spark, batch_id)
         has_state = not snapshot.isEmpty()
@@ -273,6 +278,11 @@ class AdClickStream:
             .withColumn("as_of_ms", F.lit(as_of).cast("bigint")), batch_id)
         self._drop_old_snapshots(spark, batch_id)
 
+    def _slide_end(self, rows: DataFrame, bans: DataFrame) -> int | None:
+        """The last slide end not after the newest accepted click of ``rows``."""
+        newest = self._accepted(rows, bans).agg(F.max("max_ts")).first()[0]
+        return None if newest is None else newest // self.slide_ms * self.slide_ms
+
     def _drop_old_snapshots(self, spark: SparkSession, batch_id: int) -> None:
         """Remove window snapshots this run wrote, keeping the newest two."""
         self._own_snapshots = sorted(set(self._own_snapshots) | {batch_id})
@@ -288,7 +298,8 @@ class AdClickStream:
         lo, hi = (as_of_ms - self.window_ms) // self.slide_ms, as_of_ms // self.slide_ms
         recent = accepted.where((F.col("pane") >= lo) & (F.col("pane") < hi))
         return (recent.groupBy("ad_id", "minute_ms").agg(F.sum("n").alias("click_count"))
-                .select("ad_id", F.timestamp_millis("minute_ms").alias("minute"),
+                .select("ad_id", F.timestamp_micros(F.try_multiply("minute_ms", F.lit(1000)))
+                        .alias("minute"),
                         utc_hour_minute("minute_ms").alias("minute_label"),
                         F.col("click_count").cast("bigint")))
 
@@ -320,24 +331,25 @@ class AdClickStream:
         state keeps clicks per slide pane).
         """
         lo, hi = (as_of_ms - self.window_ms) // self.slide_ms, as_of_ms // self.slide_ms
-        days = _days_between(lo * self.slide_ms, hi * self.slide_ms)
+        instants = [*range(lo * self.slide_ms, hi * self.slide_ms, MS_PER_DAY), hi * self.slide_ms]
+        days = [F.coalesce(utc_day(str(ms)), F.lit(NO_DAY)) for ms in instants]
         recent = (self.accepted_counts(spark, upto, bans)
                   .where(F.col("day").isin(days) & (F.col("pane") >= lo) & (F.col("pane") < hi)))
         return self._last_hour(recent, as_of_ms)
 
     def final_last_hour(self, spark: SparkSession) -> DataFrame:
         """The publication for the last slide end not after the newest accepted click."""
-        newest = self.accepted_counts(spark).agg(F.max("max_ts").alias("m")).first()["m"]
-        if newest is None:
+        as_of = self._slide_end(self.clicks.read(spark), self.current_bans(spark))
+        if as_of is None:
             return self.publications.read(spark).select(
                 "ad_id", "minute", "minute_label", "click_count").limit(0)
-        return self.last_hour_at(spark, (newest // self.slide_ms) * self.slide_ms)
+        return self.last_hour_at(spark, as_of)
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """Current per-city totals, one row per key with accepted clicks."""
         return (self.city_totals.latest(spark, CITY_KEY, ["click_count"])
                 .where(F.col("click_count") > 0)
-                .select(*CITY_KEY, "click_count"))
+                .select(_real_day(), *CITY_KEY[1:], "click_count"))
 
     def ban_table(self, spark: SparkSession) -> DataFrame:
         return self.current_bans(spark)
@@ -345,12 +357,13 @@ class AdClickStream:
     def ranking_table(self, spark: SparkSession) -> DataFrame:
         """Current JSON ranking per (day, area)."""
         return (self.rankings.latest(spark, ["day", "area"], ["ranking"])
-                .where(F.col("ranking").isNotNull()))
+                .where(F.col("ranking").isNotNull())
+                .select(_real_day(), "area", "ranking"))
 
     def ranking_rows(self, spark: SparkSession) -> DataFrame:
         """Current rankings as rows (day, area, rank_no, ad_id, click_count)."""
         latest = self.rankings.latest(spark, ["day", "area"], ["entries"])
-        return (latest.select("day", "area", F.explode("entries").alias("e"))
+        return (latest.select(_real_day(), "area", F.explode("entries").alias("e"))
                 .select("day", "area", "e.rank_no", "e.ad_id", "e.click_count"))
 
     # -- running ------------------------------------------------------------
@@ -371,6 +384,10 @@ def _sum_clicks(rows: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), F.max("max_ts").alias("max_ts")))
 
 
+def _real_day() -> Column:
+    return F.nullif(F.col("day"), F.lit(NO_DAY)).alias("day")
+
+
 def _earliest_ban(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
 
@@ -394,16 +411,3 @@ def static_plans(process):
         process(lines, batch_id)
 
     return run
-
-
-def _days_between(lo_ms: int, hi_ms: int) -> list[str]:
-    """UTC days (yyyy-MM-dd) overlapping ``[lo_ms, hi_ms)``."""
-    from datetime import datetime, timedelta, timezone
-
-    start = datetime.fromtimestamp(lo_ms / 1000, tz=timezone.utc).date()
-    end = datetime.fromtimestamp(max(hi_ms - 1, lo_ms) / 1000, tz=timezone.utc).date()
-    out = []
-    while start <= end:
-        out.append(start.isoformat())
-        start += timedelta(days=1)
-    return out

@@ -45,6 +45,11 @@ def test_day_scan_prunes_columns_and_rows(spark, sf001):
             "pay_category_ids:string>") in counts
 
 
+def test_clicks_are_gated_without_a_shuffle(spark, sf001):
+    text = plan_text(ads.accepted_ad_clicks(spark, sf001, threshold=20))
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
 def test_top_k_is_partial_before_shuffle(spark, sf001):
     text = plan_text(offline.top_categories(spark, sf001))
     assert "TakeOrderedAndProject" in text

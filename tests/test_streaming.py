@@ -174,12 +174,42 @@ def test_sliding_publication_with_bounded_state(spark, sf001):
     newest = accepted.agg(F.max("ts")).first()[0]
     expected = ads.clicks_last_hour(accepted, newest // 6000 * 6000)
     assert same_rows(engine.latest_publication(spark), expected)
-    # The window state holds only the last hour plus lateness, far less than all clicks.
+    # The window state holds only the last hour, far less than all clicks.
     snapshots = engine.window_state.read(spark)
     assert snapshots.select(BATCH_ID_COL).distinct().count() <= 2
     assert snapshots.where(f"{BATCH_ID_COL} = 3").count() < engine.clicks.read(spark).count() / 10
 
 
+def test_late_ban_moves_the_last_hour_back(spark):
+    # Clicks made up for the test: 'b' has the newest click until late lines ban it earlier.
+    hour = 3_600_000
+    values = [click(DAY + 50_000, "u"), click(DAY + 3 * hour, "b"),
+              *[click(DAY + 1000 + i, "b") for i in range(4)]]
+    lines = spark.createDataFrame(list(enumerate(values)), "arrival_seq BIGINT, value STRING")
+    engine = AdClickStream(tempfile.mkdtemp(prefix="adback-"), threshold=3)
+    engine.process(lines.where("arrival_seq < 2"), 0)
+    assert engine.latest_publication(spark).count() == 0  # nothing in the hour before b's click
+    engine.process(lines.where("arrival_seq >= 2"), 1)
+    accepted = ads.accepted_clicks(ads.gate_clicks(ads.parse_ad_clicks(lines), 3))
+    expected = ads.clicks_last_hour(accepted, DAY + 48_000)
+    assert expected.count() == 1
+    assert same_rows(engine.latest_publication(spark), expected)
+    assert same_rows(engine.final_last_hour(spark), expected)
+
+
+def test_clicks_beyond_the_calendar_are_counted(spark):
+    # Made up for the test: the time fits a bigint, but no date has it.
+    values = [click(9 * 10 ** 17, "u"), click(DAY, "u"), click(9 * 10 ** 17 + 1, "v")]
+    lines = spark.createDataFrame(list(enumerate(values)), "arrival_seq BIGINT, value STRING")
+    engine = AdClickStream(tempfile.mkdtemp(prefix="adundated-"), threshold=3)
+    for i in range(3):
+        engine.process(lines.where(F.col("arrival_seq") == i), i)
+    by_city = ads.clicks_by_city(ads.gate_clicks(ads.parse_ad_clicks(lines), 3))
+    counts = {r.day: r.click_count for r in engine.totals(spark).collect()}
+    assert counts == {None: 2, "2025-11-10": 1} == {r.day: r.click_count for r in by_city.collect()}
+    assert {r.day for r in engine.ranking_table(spark).collect()} == {None, "2025-11-10"}
+
+
 def test_empty_micro_batches_change_nothing(spark):
     lines = spark.createDataFrame(list(enumerate(built_click_lines())),
                                   "arrival_seq BIGINT, value STRING")
