@@ -31,8 +31,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without text in a known language."""
+    """Drop documents without text in a known language.
+
+    If no document states its language, none is known, and only those without text go.
+    """
     model = language.fit(docs, "text", "lang")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"(?U)\S"))
     texts = _marked(docs).select(ROW, "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     found = language.identify_languages(texts, model, [ROW])
     return _without(docs, found.where(F.col("language") == language.UNKNOWN))

@@ -22,7 +22,7 @@ from shopstream.llm.bpe import rows_in_parts
 from shopstream.llm.tables import read, small_side, stored
 
 BUCKETS = 1 << 16
-# The text model is fitted on at most about this many labelled texts.
+# The text model is fitted on about this many labelled texts of each language, or on all if there are fewer.
 TRAINING_ROWS = 20_000
 # Trigrams of one text depend on each other: a text weighs as much as this many at most.
 TEXT_WEIGHT = 40
@@ -54,10 +54,14 @@ class TextModel:
 
 
 def fit(texts: DataFrame, text_col: str, label_col: str, rows: int = TRAINING_ROWS) -> TextModel:
-    """Count trigrams by label over a random sample of about ``rows`` labelled texts."""
-    labelled = texts.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()) \
+    """Count trigrams by label over a random sample of about ``rows`` texts of each label.
+
+    A label with fewer texts is counted over all of them, so every label that has a text
+    is a language of the model.
+    """
+    labelled = texts.where(F.col(label_col).isNotNull() & (F.trim(text_col) != "")) \
         .select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
-    chance = min(1.0, rows / max(1, texts.count()))
+    chances = {label: min(1.0, rows / n) for label, n in labelled.groupBy("label").count().collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -70,12 +74,15 @@ def fit(texts: DataFrame, text_col: str, label_col: str, rows: int = TRAINING_RO
             yield pa.RecordBatch.from_arrays([pa.array([label] * len(used), pa.string()), pa.array(used),
                                               pa.array(counts[used])], names=["label", "bucket", "n"])
 
-    counted = labelled.where(F.rand(SEED) < chance).mapInArrow(count, "label string, bucket long, n long") \
+    counted = labelled.sampleBy("label", chances, SEED).mapInArrow(count, "label string, bucket long, n long") \
         .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = tuple(sorted(counted["label"].unique()))
-    counts = np.full((BUCKETS, len(languages) + 1), 0.5)
+    counts = np.zeros((BUCKETS, len(languages) + 1))
     place = counted["label"].map({name: i for i, name in enumerate(languages)})
     counts[counted["bucket"], place] += counted["n"]
+    # Smoothing adds half of a language's own count at most: more would make a language with
+    # few texts a better match for random characters than unknown text is.
+    counts += np.minimum(0.5, 0.5 * counts.sum(axis=0) / BUCKETS)
     # Unknown text: all buckets alike, but for a tenth that follows the languages' mean.
     shares = counts[:, :-1] / counts[:, :-1].sum(axis=0)
     common = shares.mean(axis=1) if languages else np.full(BUCKETS, 1 / BUCKETS)

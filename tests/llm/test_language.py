@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy, weight of the surroundings, odd rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,3 +48,18 @@ def test_odd_rows(spark, model):
     assert sorted((str(r.doc_id), r.language) for r in found) == \
         [("1", "und"), ("2", "und"), ("3", "und"), ("3", "und"), ("None", "en")]
     assert language.identify_languages(df.limit(0), model, ["doc_id"]).count() == 0
+
+
+def test_rare_languages_are_known(spark, halves):
+    rare = halves[0].where("lang = 'de' AND n_chars > 500").orderBy("doc_id").limit(3)
+    unlabelled = halves[0].where("lang = 'fr'").withColumn("lang", F.lit(None).cast("string"))
+    model = language.fit(halves[0].where("lang = 'en'").union(rare).union(unlabelled), "text", "lang", rows=30)
+    assert model.languages == ("de", "en")
+    german = language.document_texts(halves[1].where("lang = 'de'"))
+    found = language.identify_languages(german, model, ["doc_id"])
+    assert found.where("text_language = 'de'").count() > 0.9 * found.count()
+    # Random characters made up for the test.
+    draw = random.Random(3)
+    junk = [(i, "".join(chr(draw.randrange(33, 127)) for _ in range(300)), None, None) for i in range(20)]
+    found = language.identify_languages(spark.createDataFrame(junk, german.schema), model, ["doc_id"])
+    assert found.where("language = 'und'").count() == 20

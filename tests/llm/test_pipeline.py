@@ -41,3 +41,9 @@ def test_every_stage_takes_effect(spark, tmp_path, words):
     assert cut[42] == texts[42] and passage not in cut[43] and texts[43].endswith(cut[43].strip()[-200:])
     assert set(ids("repeated_passages")) - set(ids("decontamination")) == {"44"}
     assert ids("token_ids") == ids("decontamination") and all(r.ids for r in kept["token_ids"])
+
+
+def test_documents_without_any_stated_language_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "a"), (2, "more words", None, "b"), (3, None, None, "b"),
+                                  (4, " \n", None, "b")], "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [1, 2]
