@@ -37,20 +37,24 @@ RECORD_DDL = ("page_id long, url string, record_type string, refers_to long, pay
               "payload_bytes long, payload binary")
 
 
-def record_urn(page_id: int) -> str:
-    """A stable record id for a page."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str(page_id))}>"
+def record_urn(page_id: int | None, url: str | None = None, digest: str | None = None) -> str:
+    """A stable record id for a page; without a page id it comes from address and payload."""
+    name = uuid.uuid5(uuid.NAMESPACE_OID, str(page_id)) if page_id is not None else \
+        uuid.uuid5(uuid.NAMESPACE_URL, f"{digest} {url or ''}")
+    return f"<urn:uuid:{name}>"
 
 
-def write_record(page_id: int, url: str | None, payload: bytes, digest: str,
+def write_record(page_id: int | None, url: str | None, payload: bytes, digest: str,
                  refers_to: int | None) -> bytes:
     """One WARC record; a revisit keeps the HTTP headers, payload length included, but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: {record_urn(page_id)}", f"WARC-Date: {DATE}", f"WARC-Target-URI: {target}",
-             f"WARC-Payload-Digest: sha1:{digest}", f"X-Page-ID: {page_id}"]
+             f"WARC-Record-ID: {record_urn(page_id, url, digest)}", f"WARC-Date: {DATE}", f"WARC-Target-URI: {target}",
+             f"WARC-Payload-Digest: sha1:{digest}"]
+    if page_id is not None:
+        lines.append(f"X-Page-ID: {page_id}")
     if refers_to is not None:
         lines += [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {record_urn(refers_to)}",
                   f"X-Refers-To-Page: {refers_to}"]
@@ -65,10 +69,10 @@ def read_record(record: bytes) -> tuple:
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    refers_to = fields.get("X-Refers-To-Page")
+    page_id, refers_to = fields.get("X-Page-ID"), fields.get("X-Refers-To-Page")
     if refers_to is None and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError(f"the payload of page {fields['X-Page-ID']} is damaged")
-    return (int(fields["X-Page-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"],
+        raise ValueError(f"the payload of record {fields['WARC-Record-ID']} is damaged")
+    return (None if page_id is None else int(page_id), fields["WARC-Target-URI"], fields["WARC-Type"],
             None if refers_to is None else int(refers_to), digest, size, payload if refers_to is None else None)
 
 
@@ -114,20 +118,20 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     Returns ``file`` and ``records`` of each archive: the list that :func:`read_archives`
     needs.  ``folder`` is a shared path or URI that all executors can write to.  Of pages with equal payloads of at least
     :data:`REVISIT_BYTES` bytes, the one with the largest id is stored in full and the
-    others refer to it.  A null page counts as empty; rows without an id are not pages and
-    are left out; repeated rows are written as often as they occur.  A file gets its name
+    others refer to it; if none of them has an id, all are stored in full.  A null page counts
+    as empty; a page without an id comes back with a null id; repeated rows are written as often as they occur.  A file gets its name
     only once it is complete, and the list names the files of successful tasks alone, so
     what a lost executor left behind is never read.
     """
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
-    rows = pages.where(F.col(id_col).isNotNull()).select(
+    rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"),
         F.sha1(payload).alias("digest"))
     full = rows.where(F.length("payload") >= REVISIT_BYTES).groupBy("digest") \
         .agg(F.max("page_id").alias("kept"), F.count("*").alias("copies")).where("copies > 1").select("digest", "kept")
     rows = rows.join(small_side(stored(full)), "digest", "left").select(
         "page_id", "url", "payload", "digest",
-        F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to"))
+        F.when(~F.col("kept").eqNullSafe(F.col("page_id")), F.col("kept")).alias("refers_to"))
     to = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     store, root = fs.FileSystem.from_uri(to)
     store.create_dir(root, recursive=True)

@@ -11,18 +11,20 @@ def test_pages_come_back(spark, tmp_path):
     pages = [(i, f"http://host.example/{i}", f"<html>page {i} " + "text " * (i % 400)) for i in range(300)]
     pages += [(1000 + i, "http://host.example/a b\r\nX: 1", long) for i in range(5)]
     pages += [(2000, None, other), (2001, "u", other), (2001, "u", other), (2002, "u", None), (2003, "u", ""),
-              (None, "u", other), (2004, "u", "tiny"), (2005, "u", "tiny"), (2006, "u", "x\r\n\r\ny" * 50000)]
+              (None, "u", other), (None, "v", "no id"), (None, None, long[:-1]), (None, "w", long[:-1]), (2004, "u", "tiny"), (2005, "u", "tiny"), (2006, "u", "x\r\n\r\ny" * 50000)]
     df = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, digest string")
     archives = warc.write_archives(df, str(tmp_path / "run"))
     (tmp_path / "run" / "leftover.warc.zst").write_bytes(b"from a lost executor")
     found = warc.read_archives(archives, str(tmp_path / "run")).collect()
-    payloads = [(p, (html or "").encode()) for p, _, html in pages if p is not None]
-    assert sorted((r.page_id, r.payload_bytes, r.payload_digest) for r in found) == \
-        sorted((p, len(b), hashlib.sha1(b).hexdigest()) for p, b in payloads)
+    payloads = [(p, (html or "").encode()) for p, _, html in pages]
+    assert sorted((str(r.page_id), r.payload_bytes, r.payload_digest) for r in found) == \
+        sorted((str(p), len(b), hashlib.sha1(b).hexdigest()) for p, b in payloads)
+    assert sorted(bytes(r.payload) for r in found if r.page_id is None and r.payload) == \
+        sorted([b"no id", long[:-1].encode(), long[:-1].encode()])
     full = {r.page_id: r.payload for r in found if r.record_type == "response"}
     refers = {r.page_id: r.refers_to for r in found if r.record_type == "revisit"}
-    assert refers == {**{1000 + i: 1004 for i in range(4)}, 2000: 2001}
-    assert all(bytes(full[refers.get(p, p)]) == b for p, b in payloads)
+    assert refers == {**{1000 + i: 1004 for i in range(4)}, 2000: 2001, None: 2001}
+    assert all(bytes(full[refers.get(p, p)]) == b for p, b in payloads if p is not None)
     empty = warc.write_archives(df.limit(0), str(tmp_path / "none"))
     assert empty.count() == 0 and warc.read_archives(empty, str(tmp_path / "none")).count() == 0
 
