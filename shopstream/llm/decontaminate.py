@@ -18,13 +18,20 @@ from shopstream.llm.tables import read, small_side, stored
 # most texts of 24 words with a fifth of them replaced (96 %), and every text whose
 # replaced words lie three to nine words apart.
 MASKS = ("101110011", "101101101")
+# Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = (r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{31F0}-\x{31FF}"
+            r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9D}\x{20000}-\x{3FFFF}]")
 MIN_OVERLAP = 12
 MIN_SHARE = 0.6
 
 
 def word_hashes(text: Column) -> Column:
-    """64-bit hashes of the lower-cased words (runs of letters and digits) of a text."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """64-bit hashes of the lower-cased words (runs of letters and digits) of a text.
+
+    In scripts without spaces every letter is a word.
+    """
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    words = F.array_remove(F.split(F.lower(F.coalesce(spaced, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
@@ -73,18 +80,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Returns ``id_col``, ``item_col`` and ``overlap`` (equal minus replaced words of the
     best common stretch), one row per pair.  A pair is reported from ``min_overlap`` on,
     or from ``min_share`` of the item's words if that is less.  All masks have one
-    length; items and documents with fewer words than that cannot match, nor can null
-    or empty texts.  Repeated rows count once, and a null id is an id like any other.
+    length.  An item with fewer words than that is reported where all its words occur in a
+    row; a document with fewer words matches no longer item, and null or empty texts match
+    nothing.  Repeated rows count once, and a null id is an id like any other.
     """
     if len({len(mask) for mask in masks}) != 1:
         raise ValueError("all masks must have the same length")
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text"))
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words")) \
         .distinct().withColumn("item_key", F.xxhash64("item", "words"))
-    item_seeds = small_side(stored(seeds(items, "item_key", masks).withColumnRenamed("at", "item_at")))
-    doc_seeds = seeds(texts.select("doc", word_hashes(F.col("doc_text")).alias("words")), "doc", masks)
-    hits = stored(doc_seeds.join(item_seeds, "seed")
-                  .select("doc", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    doc_words = texts.select("doc", word_hashes(F.col("doc_text")).alias("words"))
+
+    def alignments(some_items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+        item_seeds = small_side(stored(seeds(some_items, "item_key", masks).withColumnRenamed("at", "item_at")))
+        return seeds(doc_words, "doc", masks).join(item_seeds, "seed") \
+            .select("doc", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
+
+    hits = alignments(items, masks)
+    # Items shorter than the masks: one seed over all their words.
+    sizes = items.select(F.size("words").alias("n")).where(F.col("n").between(1, len(masks[0]) - 1)).distinct()
+    for n in sorted(row.n for row in sizes.collect()):
+        hits = hits.union(alignments(items.where(F.size("words") == n), ("1" * n,)))
+    hits = stored(hits.distinct())
     found = texts.join(small_side(hits.withColumnRenamed("doc", "hit_doc")),
                        F.col("doc").eqNullSafe(F.col("hit_doc"))) \
         .select("doc", "item_key", "shift", word_hashes(F.col("doc_text")).alias("doc_words")) \

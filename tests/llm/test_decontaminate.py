@@ -62,3 +62,14 @@ def test_empty_tables(spark):
     assert find_contamination(docs, items).count() == 1
     assert find_contamination(docs.limit(0), items).count() == 0
     assert find_contamination(docs, items.limit(0)).count() == 0
+
+
+def test_short_items_and_unspaced_scripts(spark):
+    chinese, thai = "春天来了花园里的花都开了小鸟在树上唱歌", "วันนี้อากาศดีมากเราไปเดินเล่นกัน"
+    items = [(1, "What is a monad?"), (2, "Yes, we can"), (3, chinese), (4, thai), (5, "..."), (6, "花都开")]
+    docs = [(1, "He asked: what is a MONAD, then?"), (2, "what is a big monad"), (3, "yes we can"), (4, "yes we"),
+            (5, f"他说{chinese}然后走了"), (6, f"เขาพูดว่า{thai}แล้ว"), (7, "花园很大"), (8, None), (9, "...")]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2), (5, 3), (5, 6), (6, 4)]
+    assert {r.overlap for r in found if r.item_id in (1, 2, 6)} == {3, 4}
