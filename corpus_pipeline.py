@@ -55,11 +55,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def first_occurrences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that occurred earlier; a document of which nothing is left goes."""
     others = tuple(c for c in docs.columns if c != "text")
-    cut = repeats.remove_repeats(docs, carry=others)
-    # A cut may halve a character at its edge; the half that is left goes too.
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.size("spans") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text)
-    left = cut.select("carried.*", text.alias("text"), (F.size("spans") > 0).alias("__cut")) \
+    cut = repeats.remove_repeats(docs, carry=others, characters=True)
+    left = cut.select("carried.*", F.col("kept").cast("string").alias("text"), (F.size("spans") > 0).alias("__cut")) \
         .where(~F.col("__cut") | (F.trim("text") != ""))
     return left.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c
                          for c in docs.columns])

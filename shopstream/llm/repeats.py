@@ -286,7 +286,17 @@ def _compare_bytes(texts: list[bytes], doc: np.ndarray, start: np.ndarray, versi
     return _repeats(doc[at], start[at], version[at], start[at] + np.concatenate(lengths))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_characters(data: bytes, part: dict[str, int]) -> dict[str, int]:
+    """``part`` of UTF-8 bytes, widened over the characters that its edges halve."""
+    start, stop = part["start"], part["stop"]
+    while data[start] & 0xC0 == 0x80:
+        start -= 1
+    while stop < len(data) and data[stop] & 0xC0 == 0x80:
+        stop += 1
+    return {"start": start, "stop": stop}
+
+
+def _cut(batches: Iterator[pa.RecordBatch], characters: bool) -> Iterator[pa.RecordBatch]:
     """Join the repeats of each text and take them out."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
     for whole in batches:
@@ -295,6 +305,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, parts in zip(*map(pa.Array.to_pylist, batch.columns[2:]), strict=True):
                 data, spans, kept, end = (text or "").encode(), [], [], 0
                 for part in sorted(parts or [], key=lambda p: p["start"]):
+                    if characters:
+                        part = _whole_characters(data, part)
                     if spans and part["start"] <= spans[-1]["stop"]:
                         spans[-1]["stop"] = max(spans[-1]["stop"], part["stop"])
                     else:
@@ -311,7 +323,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    least: int = LEAST_BYTES, split: int = SPLIT_STRETCHES, chunk_rows: int = CHUNK_ROWS,
-                   chunk_bytes: int = CHUNK_BYTES, carry: tuple[str, ...] = ()) -> DataFrame:
+                   chunk_bytes: int = CHUNK_BYTES, carry: tuple[str, ...] = (), characters: bool = False) -> DataFrame:
     """Take out every byte that lies in a repeated string of ``least`` bytes.
 
     Texts are UTF-8 bytes.  A string is a repeat if it also starts earlier: in a text with
@@ -320,7 +332,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     input row.  A null text is empty.  Repeated rows are one place, so neither is a repeat
     of the other; different texts with one id are ordered by start alone.  A null id comes
     before all others.  The columns in ``carry`` come back in a struct ``carried``; others
-    are ignored.
+    are ignored.  With ``characters``, a character that a repeat begins or ends in goes as a
+    whole, so that ``kept`` is UTF-8 again.
 
     An anchor with more than ``split`` different stretches is compared window by window.
     A task holds about ``chunk_rows`` stretches or ``chunk_bytes`` bytes at a time.  None of
@@ -346,7 +359,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
     carried = texts.schema["carried"].dataType.simpleString()
     out = texts.join(spans, place, "left").select("id", "carried", "text", "parts").mapInArrow(
-        _cut, f"id long, carried {carried}, spans array<struct<start: int, stop: int>>, kept binary")
+        lambda b: _cut(b, characters), f"id long, carried {carried}, spans array<struct<start: int, stop: int>>, kept binary")
     return out.select(F.col("id").alias(id_col), "spans", "kept", *["carried"] * bool(carry))
 
 

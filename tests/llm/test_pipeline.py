@@ -47,3 +47,13 @@ def test_documents_without_any_stated_language_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None, "a"), (2, "more words", None, "b"), (3, None, None, "b"),
                                   (4, " \n", None, "b")], "doc_id long, text string, lang string, source string")
     assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [1, 2]
+
+
+def test_cuts_leave_other_characters_alone(spark):
+    # Made up for the test: the crawled text itself holds replacement characters, and the
+    # repeat begins and ends within characters that share their first or last byte.
+    passage = "".join(random.Random(1).choices("abcdefghij", k=150))
+    rows = [(1, f"\u00e9{passage}\u00e9", "en"), (2, f"bad \ufffd byte \u0129{passage}\u00e8 end \ufffd", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.first_occurrences(spark, docs, "").collect()}
+    assert left == {1: f"\u00e9{passage}\u00e9", 2: "bad \ufffd byte  end \ufffd"}
