@@ -46,3 +46,8 @@ def utc_hour_minute(ms_sql: str) -> Column:
     """``HH:mm`` of an epoch-millisecond instant, in UTC."""
     minute = F.expr(f"pmod({ms_sql}, {MS_PER_HOUR}) div {MS_PER_MINUTE}")
     return F.concat(utc_hour(ms_sql), F.lit(":"), _two_digits(minute))
+
+
+def utc_millis(text: str) -> Column:
+    """Epoch milliseconds of a ``yyyy-MM-dd HH:mm:ss`` text read as UTC (null if it is none)."""
+    return F.unix_millis(F.concat(F.trim(text), F.lit("Z")).try_cast("timestamp"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.keys import colon_key
 from shopstream.operators.approx import DEFAULT_LG_K, distinct_estimate
+from shopstream.operators.asof import latest_before
 from shopstream.operators.joins import stored_side
 from shopstream.functions.ranking import ranking_json
 from shopstream.functions.timefmt import MS_PER_MINUTE, floor_div, utc_day, utc_hour_minute
@@ -194,6 +195,25 @@ def clicks_last_hour(accepted: DataFrame, as_of_ms: int, window_ms: int = 3_600_
                     utc_hour_minute("minute_ms").alias("minute_label"), "click_count"))
 
 
+def purchase_attribution(accepted: DataFrame, payments: DataFrame, window_ms: int) -> DataFrame:
+    """Clicks of each ad beside the payments credited to it.
+
+    A payment (``user_id`` as text, ``ts``) is credited to the latest accepted click of its
+    user in the ``window_ms`` up to it, and to none if there is no such click.
+    """
+    clicks = accepted.select("user_id", "ts", F.col("arrival_seq").alias("seq"), "ad_id")
+    credited = (latest_before(payments, clicks, "user_id", window_ms).where("match IS NOT NULL")
+                .groupBy(F.col("match.ad_id").alias("ad_id"), "user_id")
+                .agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("ad_id").agg(F.sum("n").alias("payment_count"), F.count(F.lit(1)).alias("paying_users")))
+    shown = accepted.groupBy("ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+    # One row per ad on both sides.
+    return (shown.join(credited, "ad_id", "left")
+            .select("ad_id", "click_count", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                              for c in ("payment_count", "paying_users")])
+            .withColumn("rate", F.col("payment_count") / F.col("click_count")))
+
+
 def unique_clickers_estimate(accepted: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct users per (day, ad) with a fixed-size sketch per group."""
     return distinct_estimate(accepted, ["day", "ad_id"], "user_id", "users_estimate", lg_k)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.actions import action_kind, is_click
@@ -12,21 +12,26 @@ ID_LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids"
                    "pay_product_ids"]
 
 
-def category_counts(actions: DataFrame) -> DataFrame:
-    """Click, order and pay counts per category id (text), in one pass.
+def category_events(actions: DataFrame, *keep: str) -> DataFrame:
+    """``kind`` and ``category_id`` (text) of every category that an action touches.
 
-    A click counts for its category; an order (payment) counts once for every
-    non-empty piece of its order (payment) category list, pieces kept exactly
-    as written.  Each action yields its category ids through one ``explode``,
-    and a single aggregation with map-side partial counts does the rest.
+    A click touches its category; an order (payment) touches every non-empty piece of its
+    order (payment) category list, pieces kept exactly as written.
     """
     kind = action_kind()
     ids = (F.when(kind == "click", F.array(F.col("click_category_id").cast("string")))
            .when(kind == "order", split_ids("order_category_ids"))
            .when(kind == "pay", split_ids("pay_category_ids")))
-    return (actions
-            .select(kind.alias("kind"), F.explode(ids).alias("category_id"))
-            .groupBy("category_id")
+    return actions.select(*keep, kind.alias("kind"), F.explode(ids).alias("category_id"))
+
+
+def category_counts(actions: DataFrame) -> DataFrame:
+    """Click, order and pay counts per category id (text), in one pass.
+
+    Each action yields its category ids through one ``explode``, and a single aggregation
+    with map-side partial counts does the rest.
+    """
+    return (category_events(actions).groupBy("category_id")
             .agg(F.count_if(F.col("kind") == "click").alias("click_count"),
                  F.count_if(F.col("kind") == "order").alias("order_count"),
                  F.count_if(F.col("kind") == "pay").alias("pay_count")))
@@ -92,3 +97,29 @@ def id_list_counts(actions: DataFrame) -> DataFrame:
             .select("l.list_name", F.explode("l.ids").alias("id"))
             .groupBy("list_name", "id")
             .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def category_funnel(actions: DataFrame) -> DataFrame:
+    """For each clicked category: the sessions that click it, then order it, then pay for it.
+
+    A session orders a category if it does so at or after its first click on it, and pays if
+    it does so at or after the first such order.  Times compare as text.
+
+    One shuffle by session and category brings the first click together with the distinct
+    times of orders and payments, so repeated rows are gone before it.
+    """
+    def times(kind: str) -> Column:
+        return F.collect_set(F.when(F.col("kind") == kind, F.col("action_time")))
+
+    steps = (category_events(actions, "session_id", "action_time").groupBy("session_id", "category_id")
+             .agg(F.min(F.when(F.col("kind") == "click", F.col("action_time"))).alias("clicked"),
+                  times("order").alias("orders"), times("pay").alias("pays"))
+             .where(F.col("clicked").isNotNull()))
+    ordered = F.array_min(F.filter("orders", lambda t: t >= F.col("clicked")))
+    paid = F.exists("pays", lambda t: t >= F.col("ordered"))
+    return (steps.withColumn("ordered", ordered).withColumn("paid", paid).groupBy("category_id")
+            .agg(F.count(F.lit(1)).alias("click_sessions"), F.count("ordered").alias("order_sessions"),
+                 F.count_if("paid").alias("pay_sessions"))
+            .withColumns({"order_rate": F.col("order_sessions") / F.col("click_sessions"),
+                          "pay_rate": F.when(F.col("order_sessions") > 0,
+                                             F.col("pay_sessions") / F.col("order_sessions"))}))

@@ -7,7 +7,10 @@ event-time batch, then count what was accepted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopstream.functions.actions import action_kind
+from shopstream.functions.timefmt import MS_PER_HOUR, utc_millis
 from shopstream.operators import ads
 from shopstream.sources.tables import read_table
 
@@ -101,3 +104,13 @@ def approx_ad_unique_clickers(spark: SparkSession, root: str,
     """Estimated distinct clickers per day and ad."""
     return ads.unique_clickers_estimate(
         ads.accepted_clicks(_gated(spark, root, threshold, batch_ms)))
+
+
+def ad_purchase_attribution(spark: SparkSession, root: str, window_hours: float = 24,
+                            threshold: int = ads.DEFAULT_THRESHOLD,
+                            batch_ms: int = ads.DEFAULT_BATCH_MS) -> DataFrame:
+    """Which ads lead to purchases: payments credited to the ad their user last clicked."""
+    accepted = ads.accepted_clicks(_gated(spark, root, threshold, batch_ms))
+    payments = (read_table(spark, root, "user_visit_action").where(action_kind() == "pay")
+                .select(F.col("user_id").cast("string").alias("user_id"), utc_millis("action_time").alias("ts")))
+    return ads.purchase_attribution(accepted, payments, int(window_hours * MS_PER_HOUR))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream import schemas
-from shopstream.operators import approx, area_products, categories, cohort, counts, page_flow
+from shopstream.operators import approx, area_products, categories, cohort, counts, page_flow, together
 from shopstream.operators.joins import broadcast_if_small
 from shopstream.sources.tables import read_table
 
@@ -163,6 +163,16 @@ def page_flow_conversion(spark: SparkSession, root: str,
     return page_flow.page_flow_conversion(read_table(spark, root, "user_visit_action"), flow)
 
 
+def category_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that click, then order, then pay for each category."""
+    return categories.category_funnel(read_table(spark, root, "user_visit_action"))
+
+
+def also_clicked_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """For each product, the ``n`` products most alike in the sessions that clicked them."""
+    return together.also_clicked(read_table(spark, root, "user_visit_action"), n)
+
+
 def approx_category_session_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct sessions that clicked each category."""
     return approx.category_session_reach(read_table(spark, root, "user_visit_action"))
