@@ -65,12 +65,62 @@ def string_member(v: Column, name: str) -> Column:
     return F.when(member_type(v, name) == "STRING", member_text(v, name))
 
 
-def is_integer_type(type_name: Column) -> Column:
-    """Whether a member type names a JSON integer (any size)."""
-    return (type_name == "BIGINT") | type_name.rlike(r"^DECIMAL\(\d+,0\)$")
+def integer_text(v: Column, text: str, name: str) -> Column:
+    """The digits of a member that is written as an integer of any length, else null.
+
+    A VARIANT rounds integers of more than 38 digits, so those are read from the text.
+    """
+    kind = member_type(v, name)
+    written = F.from_json(text, f"`{name}` STRING").getField(name)
+    return (F.when(kind == "BIGINT", member_text(v, name))
+            .when(kind.rlike(r"^(DECIMAL|DOUBLE)") & written.rlike(r"^-?[0-9]+$"), written))
 
 
 def integer_member(v: Column, name: str, spark_type: str = "bigint") -> Column:
-    """The member as ``spark_type`` when it is a JSON integer that fits, else null."""
-    return F.when(is_integer_type(member_type(v, name)),
-                  F.try_variant_get(v, _path(name), spark_type))
+    """The member as ``spark_type`` when it is written as an integer that fits, else null."""
+    return F.when(member_type(v, name) == "BIGINT", F.try_variant_get(v, _path(name), spark_type))
+
+
+# Strings, signs and plain values of a JSON text; white space lies between them.
+_TOKENS = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^\s{}\[\],:"]+'
+
+
+def _without_member(text: str, name: str) -> Column:
+    """The JSON object in column ``text`` without its member ``name``, nested ones aside.
+
+    One pass over the tokens notes where such members begin and end (several, if the name is
+    repeated).
+    """
+    spelled = "".join(f"({c}|\\\\u{ord(c):04x})" for c in name)
+    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0))
+
+    def step(state: Column, token: Column) -> Column:
+        depth = (state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int"))
+        between = (token == ",") & (depth == 1)
+        ends = (state["since"] >= 0) & (between | (depth == 0))
+        found = F.array(F.struct(state["since"].alias("a"), (state["at"] - (depth == 0).cast("int")).alias("b")))
+        begins = state["expected"] & token.rlike(f'^"{spelled}"$')
+        return F.struct(
+            (state["at"] + 1).alias("at"), depth.alias("depth"),
+            (between | ((token == "{") & (depth == 1))).alias("expected"),
+            F.when(begins, state["at"]).when(ends, F.lit(-1)).otherwise(state["since"]).alias("since"),
+            F.when(ends, F.concat(state["cuts"], found)).otherwise(state["cuts"]).alias("cuts"))
+
+    start = F.expr("struct(0 AS at, 0 AS depth, false AS expected, -1 AS since, "
+                   "CAST(array() AS array<struct<a: int, b: int>>) AS cuts)")
+    cuts = F.aggregate(tokens, start, step, lambda state: state["cuts"])
+    kept = F.filter(tokens, lambda _, at: ~F.exists(cuts, lambda c: at.between(c["a"], c["b"])))
+    return F.array_join(kept, "")
+
+
+def with_number(v: Column, text: str, name: str, number: Column) -> Column:
+    """The JSON object in ``text``, parsed as ``v``, on one line and with member ``name`` set.
+
+    Every other member keeps the text it came with, however long its numbers are.
+    """
+    missing = member_type(v, name).isNull()
+    # A line break can only stand between tokens.
+    whole = F.when(missing, F.translate(text, "\r\n", "  ")).otherwise(_without_member(text, name))
+    opened = F.regexp_replace(whole, r"[\s,]*\}\s*$", "")
+    comma = F.when(opened.rlike(r"^\s*\{\s*$"), F.lit("")).otherwise(F.lit(","))
+    return F.concat(opened, comma, F.lit(f'"{name}":'), number.cast("string"), F.lit("}"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import json as js
@@ -31,15 +31,15 @@ def classify_launch_lines(lines: DataFrame) -> DataFrame:
     """Parse launch lines; ``reason`` is null for a usable line.
 
     A usable line is a JSON object whose ``uid`` is a non-empty JSON string
-    or a JSON integer and whose ``ts`` is a JSON integer fitting a bigint.
+    or a JSON integer of any length and whose ``ts`` is a JSON integer fitting a bigint.
+    A number with a fraction, such as ``1.0``, is no integer.
     ``log_type`` is ``type``, or ``logType`` when ``type`` is missing or null.
     The text is parsed once per line into a VARIANT and members are read
     from it (see :func:`shopstream.functions.json.with_parsed`).
     """
     staged = js.with_parsed(lines.select("arrival_seq", "value"), "value")
     v = F.col("v")
-    uid_type = js.member_type(v, "uid")
-    uid = F.when((uid_type == "STRING") | js.is_integer_type(uid_type), js.member_text(v, "uid"))
+    uid = F.coalesce(js.string_member(v, "uid"), js.integer_text(v, "value", "uid"))
     ts = js.integer_member(v, "ts", "bigint")
     reason = (F.when(~js.is_object(v), F.lit("not a JSON object"))
               .when(uid.isNull() | (uid == ""), F.lit("uid missing, null, empty or not text"))
@@ -121,6 +121,42 @@ def dau_vs_previous_day(dau: DataFrame, day: str) -> DataFrame:
                     .alias("yesterday_dau")))
 
 
+def launch_retention(launches: DataFrame) -> DataFrame:
+    """How many users of each first day launch again ``day_no`` days later.
+
+    One shuffle by user gathers the distinct days of their launches.  Every user is active on
+    their first day, so a cohort's size is its number of users on day 0.  Launches beyond the
+    calendar, which have no date, are left out.
+    """
+    days = (launches.groupBy("uid").agg(F.collect_set("log_date").alias("days"))
+            .select(F.array_min("days").alias("cohort_date"), F.explode("days").alias("log_date")))
+    active = (days.groupBy("cohort_date", F.datediff("log_date", "cohort_date").alias("day_no"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    size = F.first("active_users").over(Window.partitionBy("cohort_date").orderBy("day_no"))
+    return (active.withColumn("cohort_size", size)
+            .select("cohort_date", "day_no", "cohort_size", "active_users",
+                    (F.col("active_users") / F.col("cohort_size")).alias("rate")))
+
+
+def hourly_report(firsts: DataFrame) -> DataFrame:
+    """For each date stored in ``firsts`` 24 rows: users by hour of their first launch.
+
+    ``dau_so_far`` adds the hours up to this one, ``previous_dau`` is the same hour of the
+    calendar day before (0 if that is not stored).
+    """
+    counts = firsts.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
+    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0"))
+    grid = counts.select("log_date").distinct().select("log_date", F.explode(hours).alias("log_hour"))
+    filled = (grid.join(counts, ["log_date", "log_hour"], "left")
+              .withColumn("dau", F.coalesce("dau", F.lit(0)).cast("bigint")))
+    before = filled.select(F.date_format(F.date_add("log_date", 1), "yyyy-MM-dd").alias("log_date"), "log_hour",
+                           F.col("dau").alias("previous_dau"))
+    so_far = F.sum("dau").over(Window.partitionBy("log_date").orderBy("log_hour"))
+    return (filled.withColumn("dau_so_far", so_far).join(before, ["log_date", "log_hour"], "left")
+            .select("log_date", "log_hour", "dau", "dau_so_far",
+                    F.coalesce("previous_dau", F.lit(0)).cast("bigint").alias("previous_dau")))
+
+
 def dau_by_day(dau: DataFrame) -> DataFrame:
     """DAU of every date present."""
     return dau.groupBy("log_date").agg(F.count(F.lit(1)).alias("dau"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopstream import schemas
 from shopstream.operators import activity
+from shopstream.operators.intake import STARTUP_TOPIC
 from shopstream.session import job_folder, path_join
 from shopstream.sinks.bulk import write_bulk_documents
+from shopstream.sinks.files import write_intake_outputs, write_partitioned
 from shopstream.sources.tables import read_table
 
 DEFAULT_DATE = "2025-11-10"
@@ -47,6 +52,11 @@ def dau_by_day(spark: SparkSession, root: str) -> DataFrame:
     return activity.dau_by_day(daily_active_users(spark, root))
 
 
+def launch_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Users of each first day who launch again later, by days since then."""
+    return activity.launch_retention(launch_parse(spark, root))
+
+
 def approx_dau_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated DAU per date."""
     return activity.approx_dau_by_day(launch_parse(spark, root))
@@ -63,3 +73,25 @@ def dau_index_documents(spark: SparkSession, root: str, out_dir: str | None = No
     out_dir = out_dir or path_join(job_folder(spark, "dau_index"), "documents")
     write_bulk_documents(docs, out_dir, "doc_id", "document", partition_by="log_date")
     return docs
+
+
+def app_log_to_dau(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Take in the raw app logs, store each user's first launch per day, and report by hour.
+
+    Under ``out_dir`` stand the intake's archive, topics and rejects, the launches that cannot
+    be used, and ``first_launches``, partitioned by ``log_date``; a second run replaces all.
+    The report, 24 rows for each stored date, is answered from that last table alone.
+    """
+    out_dir = out_dir or job_folder(spark, "app_log_to_dau")
+    lines = write_intake_outputs(read_table(spark, root, "app_log_raw"), out_dir)
+    launches = lines.where(F.col("topic") == STARTUP_TOPIC).select("arrival_seq", F.col("line").alias("value"))
+    classified = activity.classify_launch_lines(launches).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_partitioned(classified.where("reason IS NOT NULL").select("arrival_seq", "value", "reason"),
+                          path_join(out_dir, "launch_rejects"), [])
+        firsts = activity.daily_active_users(classified.where("reason IS NULL").select(*activity.LAUNCH_COLUMNS))
+        write_partitioned(firsts, path_join(out_dir, "first_launches"), ["log_date"])
+    finally:
+        classified.unpersist()
+    stored = spark.read.schema(schemas.struct_of(schemas.STARTUP_LOG)).parquet(path_join(out_dir, "first_launches"))
+    return activity.hourly_report(stored)

@@ -34,3 +34,8 @@ def sale_detail_export(spark: SparkSession, root: str, dt: str = DEFAULT_DT,
     out_dir = out_dir or job_folder(spark, "sale_export")
     write_bulk_documents(docs, path_join(out_dir, f"dt={dt}"), "doc_id", "document")
     return docs.select("doc_id", *sales.SALE_COLUMNS)
+
+
+def sales_by_buyer_group(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales per top category, gender and decade of age."""
+    return sales.buyer_groups(read_table(spark, root, "sale_detail_raw"))

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.operators import categories, cohort
+from shopstream.operators import area_products, categories, cohort, page_flow
+from shopstream.operators.joins import broadcast_if_small
 from shopstream.plans import offline
-from shopstream.session import path_join, run_folder
+from shopstream.session import job_folder, path_join
 from shopstream.sinks.tables import (check_schema, ensure_database, replace_table,
                                      truncate_and_load)
 from shopstream.sources.tables import read_table, table_path
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 REPORT_DATABASE = "shop_reports"
+# The tables of the nightly run: where each report's columns go in the common result.
+NIGHTLY_REPORTS = {
+    "category": ("nightly_categories", None, "category_id", "rank_no", "click_count"),
+    "session": ("nightly_category_sessions", "category_id", "session_id", "rank_no", "click_count"),
+    "page_flow": ("nightly_page_flow", "from_page", "to_page", None, "moves"),
+    "area_product": ("nightly_area_products", "area", "product_id", "rank_no", "click_count"),
+}
 CATEGORY_TOP10 = ("task_id STRING, category_id STRING, click_count BIGINT, order_count BIGINT, "
                   "pay_count BIGINT, rank_no INT")
 
@@ -30,7 +39,7 @@ def warehouse_table_load(spark: SparkSession, root: str, database: str = "shop_w
     earlier version in place; the others still load.  Rows are stored as they
     are.  Returns one row per table with the number of rows stored.
     """
-    location = location or run_folder(spark, "warehouse")
+    location = location or job_folder(spark, "warehouse")
     ensure_database(spark, database, location)
     failures = []
     loaded = []
@@ -51,7 +60,7 @@ def warehouse_table_load(spark: SparkSession, root: str, database: str = "shop_w
 
 
 def _report_location(spark: SparkSession, location: str | None) -> str:
-    location = location or run_folder(spark, "reports")
+    location = location or job_folder(spark, "reports")
     ensure_database(spark, REPORT_DATABASE, location)
     return location
 
@@ -108,3 +117,49 @@ def category_session_report_job(spark: SparkSession, root: str,
     table = f"{REPORT_DATABASE}.category_top10_session_count"
     replace_table(rows, table, path_join(location, "category_top10_session_count"))
     return spark.table(table)
+
+
+def warehouse_report_run(spark: SparkSession, root: str,
+                         start_date: str | None = offline.DEFAULT_START_DATE,
+                         end_date: str | None = offline.DEFAULT_END_DATE,
+                         min_age: int | None = offline.DEFAULT_MIN_AGE,
+                         max_age: int | None = offline.DEFAULT_MAX_AGE,
+                         flow: Sequence[int] = page_flow.DEFAULT_FLOW, task_id: str | None = None,
+                         database: str = "shop_warehouse", location: str | None = None) -> DataFrame:
+    """The nightly run: load the warehouse, then compute all reports from its tables.
+
+    Each report is stored whole, as a table of its own beside the loaded ones, in place of the
+    one of the night before.  Every row carries the run id.  Returns the rows of all reports
+    in common columns: ``report``, ``parent`` and ``item`` (ids as text), ``rank_no``, ``value``.
+    """
+    location = location or job_folder(spark, "warehouse")
+    warehouse_table_load(spark, root, database, location)
+    task_id = task_id or offline.run_id(start_date, end_date, min_age, max_age, *flow)
+
+    def table(name: str) -> DataFrame:
+        return spark.table(f"`{database}`.`{name}`")
+
+    def store(report: str, rows: DataFrame) -> None:
+        name = NIGHTLY_REPORTS[report][0]
+        replace_table(rows.withColumn("task_id", F.lit(task_id)), f"`{database}`.`{name}`", path_join(location, name))
+
+    actions = table("user_visit_action")
+    chosen = cohort.select_cohort(actions, table("user_info"), start_date, end_date, min_age, max_age).persist()
+    try:
+        store("category", categories.top_categories(categories.category_counts(chosen), task_id))
+        store("session", categories.top_category_sessions(categories.category_session_counts(chosen),
+                                                          table("nightly_categories"), task_id))
+    finally:
+        chosen.unpersist()
+    store("page_flow", page_flow.page_flow_conversion(actions, flow))
+    cities = broadcast_if_small(table("city_info"), offline.CITY_BROADCAST_ROWS)
+    ranked = area_products.area_product_ranks(area_products.area_product_counts(actions, cities), 3)
+    store("area_product", area_products.area_top_products(ranked, table("product_info")))
+
+    def common(report: str, name: str, parent: str | None, item: str, rank: str | None, value: str) -> DataFrame:
+        return table(name).select(
+            "task_id", F.lit(report).alias("report"), (F.col(parent) if parent else F.lit(None)).cast("string").alias("parent"),
+            F.col(item).cast("string").alias("item"), (F.col(rank) if rank else F.lit(None)).cast("int").alias("rank_no"),
+            F.col(value).alias("value"))
+
+    return reduce(DataFrame.unionByName, [common(report, *columns) for report, columns in NIGHTLY_REPORTS.items()])

@@ -1,9 +1,8 @@
 """Bulk-load files for a search index: an action line, then the document.
 
 Each document is written as two lines, ``{"index":{"_id":"<id>"}}`` and the
-document itself, by ordinary parallel text writes.  Partitions are replaced
-as a whole (dynamic partition overwrite), so re-running an export for the
-same partitions never duplicates documents.
+document itself, by ordinary parallel text writes.  An export replaces its
+folder as a whole, so re-running it never duplicates documents or leaves old ones.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ def write_bulk_documents(docs: DataFrame, path: str, id_col: str, doc_col: str,
     """Write ``docs`` as bulk-load text under ``path``."""
     lines = bulk_lines(docs, id_col, doc_col)
     writer = lines.select("value", *([partition_by] if partition_by else [])).write
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.text(path)

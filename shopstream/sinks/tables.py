@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopstream.session import path_join
+
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     where = f" LOCATION '{location}'" if location else ""
@@ -19,6 +23,16 @@ def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
     writer.saveAsTable(table)
 
 
+def attach_tables(spark: SparkSession, database: str, location: str, names: Iterable[str]) -> None:
+    """Make tables that an earlier run stored under ``location`` known to this catalog.
+
+    For a new process whose catalog does not outlive its session.
+    """
+    ensure_database(spark, database, location)
+    for name in names:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path_join(location, name)}'")
+
+
 def truncate_and_load(df: DataFrame, table: str, schema: StructType,
                       path: str | None = None) -> None:
     """Empty ``table`` and insert ``df``, keeping the table's definition.

@@ -1,7 +1,9 @@
 """Hand-worked cases on small rows built by the tests."""
 
 import json
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import activity, ads, area_products, categories, cohort, intake, sales
@@ -268,6 +270,23 @@ def test_launch_parsing_rules(spark):
     assert rejected == [2, 3, 4, 6, 7, 8, 9]
 
 
+def test_launch_ids_may_be_integers_of_any_length(spark):
+    long = "-12345678901234567890123456789012345678901234"
+    uids = [long, "7", "1.0", "1e3", "true", '"1.0"', "[1]"]
+    lines = spark.createDataFrame([(i, launch(1, uid)) for i, uid in enumerate(uids)], "arrival_seq BIGINT, value STRING")
+    assert [r.uid for r in activity.parse_launches(lines).orderBy("arrival_seq").collect()] == [long, "7", "1.0"]
+    fraction = launch(1).replace('"ts":1', '"ts":1.0')
+    assert activity.parse_launches(spark.createDataFrame([(0, fraction)], "arrival_seq BIGINT, value STRING")).count() == 0
+
+
+def test_retention_counts_days_since_the_first_launch(spark):
+    rows = [("a", "2025-11-03"), ("a", "2025-11-04"), ("a", "2025-11-10"), ("a", "2025-11-10"), ("b", "2025-11-03"),
+            ("c", "2025-11-04"), ("far", None)]
+    found = activity.launch_retention(spark.createDataFrame(rows, "uid string, log_date string")).collect()
+    assert sorted(map(tuple, found)) == [("2025-11-03", 0, 2, 2, 1.0), ("2025-11-03", 1, 2, 1, 0.5),
+                                         ("2025-11-03", 7, 2, 1, 0.5), ("2025-11-04", 0, 1, 1, 1.0)]
+
+
 def test_first_launch_per_day_and_hour_buckets(spark):
     eight, fifteen = DAY + 8 * 3_600_000, DAY + 15 * 3_600_000
     values = [launch(fifteen), launch(eight, mid="null"), launch(eight, mid='"m2"'),
@@ -317,8 +336,53 @@ def test_intake_stamps_routes_and_rejects(spark):
         12, None, None, "m")
 
 
+@pytest.mark.parametrize(("body", "line"), [
+    ('{"n":12345678901234567890123456789012345678901234,"x":1e400}',
+     '{"n":12345678901234567890123456789012345678901234,"x":1e400,"ts":5}'),
+    ('{"ts":{"ts":[1,{"a":2}]},"d":{"ts": 1.10, "s":"a, }\\"b"},"e":[]}', '{"d":{"ts":1.10,"s":"a, }\\"b"},"e":[],"ts":5}'),
+    ('{"a":1.0,"ts":"9","b":null}', '{"a":1.0,"b":null,"ts":5}'),
+    ('{"a":[{"ts":1}],"\\u0074s":"x"}', '{"a":[{"ts":1}],"ts":5}'), ('{"ts":null}', '{"ts":5}'),
+    ('{\n"a":\r\n1}\n', '{ "a":  1,"ts":5}'), (' { } ', ' {"ts":5}')])
+def test_stamping_keeps_the_text_of_other_members(spark, body, line):
+    # Bodies made up for the test.
+    raw = spark.createDataFrame([(0, body)], "arrival_seq BIGINT, body STRING") \
+        .withColumn("received_at", F.timestamp_millis(F.lit(5)))
+    assert intake.log_intake(raw).first().line == line
+
+
 # -- sales -------------------------------------------------------------------------
 
+SALE_DDL = ", ".join(f"{c} {'BIGINT' if c == 'sku_num' else 'DECIMAL(16,2)' if c in ('order_price', 'order_amount') else 'STRING'}"
+                     for c in sales.SALE_COLUMNS)
+
+
+def sale_rows(spark, *changes):
+    base = dict.fromkeys(sales.SALE_COLUMNS, "1") | {"order_price": None, "sku_num": 1, "order_amount": None, "dt": "2025-11-09"}
+    return spark.createDataFrame([tuple((base | c)[k] for k in sales.SALE_COLUMNS) for c in changes], SALE_DDL)
+
+
+def test_every_different_sale_has_its_own_document(spark):
+    rows = sale_rows(spark, {"order_amount": Decimal("1.10")}, {"order_amount": Decimal("2.20")},
+                     {"order_amount": Decimal("2.20"), "user_age": " 1"})
+    ids = [[r.doc_id for r in sales.sale_documents(sales.conform(df)).orderBy("order_amount").collect()]
+           for df in (rows, rows.orderBy(F.desc("order_amount")))]
+    assert ids[0] == ids[1] and len(set(ids[0])) == 2 and all(i.startswith("2025-11-09_1_1") for i in ids[0])
+
+
+def test_buyer_groups_are_exact_to_the_cent(spark):
+    large = Decimal("99999999999999.99")
+    rows = sale_rows(spark, {"user_gender": " M", "user_age": "37.9", "order_amount": large},
+                     {"user_gender": "male", "user_age": "30", "order_amount": large, "user_id": "2"},
+                     {"user_gender": "male", "user_age": "30.0", "order_amount": large, "user_id": "2"},
+                     {"user_gender": None, "user_age": None, "order_amount": Decimal("0.03")},
+                     {"sku_category1_id": None, "order_amount": Decimal("0.00"), "user_age": "-3"})
+    found = {(r.sku_category1_id, r.gender, r.age_from): (r.buyers, r.units, r.amount, r.amount_share)
+             for r in sales.buyer_groups(rows).collect()}
+    assert found[None, "unknown", -10] == (1, 1, Decimal("0.00"), None)
+    assert found["1", "male", 30][:3] == (2, 2, 2 * large) and found["1", "unknown", None][2] == Decimal("0.03")
+
+
+
 def test_sale_conform_casts(spark):
     cols = sales.SALE_COLUMNS
     base = {c: "x" for c in cols}
