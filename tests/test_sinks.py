@@ -5,6 +5,7 @@ import glob
 import json
 import os
 import tempfile
+from datetime import date, timedelta
 
 import pytest
 
@@ -119,3 +120,51 @@ def test_offline_report_run_stores_tables_under_one_run_id(spark, sf001):
     area = spark.table(f"{warehouse.REPORT_DATABASE}.area_hotproduct_top3")
     assert area.count() == offline.area_top_products(spark, sf001).count()
     assert {r.task_id for r in sessions.select("task_id").distinct().collect()} == {"run-a"}
+
+
+def test_nightly_run_leaves_one_copy_that_other_sessions_read(spark, sf001, tmp_path):
+    from shopstream.plans import offline
+    from shopstream.sinks.tables import attach_tables
+
+    location = str(tmp_path / "warehouse")
+
+    def files():
+        return sorted(p.parent.name for p in (tmp_path / "warehouse").rglob("part-*.parquet"))
+
+    def run():
+        return sorted(map(tuple, warehouse.warehouse_report_run(
+            spark, sf001, task_id="n1", database="nightly_test", location=location).collect()), key=str)
+
+    rows, stored = run(), files()
+    assert run() == rows and files() == stored
+    expected = [("n1", "category", None, r.category_id, r.rank_no, r.click_count)
+                for r in offline.top_categories(spark, sf001).collect()]
+    expected += [("n1", "session", r.category_id, r.session_id, r.rank_no, r.click_count)
+                 for r in offline.top_category_sessions(spark, sf001).collect()]
+    expected += [("n1", "page_flow", str(r.from_page), str(r.to_page), None, r.moves)
+                 for r in offline.page_flow_conversion(spark, sf001).collect()]
+    expected += [("n1", "area_product", r.area, str(r.product_id), r.rank_no, r.click_count)
+                 for r in offline.area_top_products(spark, sf001).collect()]
+    assert rows == sorted(expected, key=str)
+    other = spark.newSession()
+    assert other.table("nightly_test.nightly_page_flow").columns[:3] == ["from_page", "to_page", "moves"]
+    attach_tables(other, "attached_test", location, ["nightly_categories"])
+    assert other.table("attached_test.nightly_categories").count() == 10
+
+
+def test_app_logs_to_stored_daily_users(spark, sf001, tmp_path):
+    from shopstream.plans import activity
+
+    out = str(tmp_path / "job")
+    rows = [sorted(map(tuple, activity.app_log_to_dau(spark, sf001, out).collect())) for _ in range(2)]
+    assert rows[0] == rows[1]
+    firsts = spark.read.parquet(f"{out}/first_launches").selectExpr("CAST(log_date AS string) day", "log_hour", "uid").collect()
+    assert len({(r.day, r.uid) for r in firsts}) == len(firsts) > 0
+    days = sorted({r.day for r in firsts})
+    assert [(r[0], r[1]) for r in rows[0]] == [(d, f"{h:02}") for d in days for h in range(24)]
+    dau = {(day, hour): n for day, hour, n, _, _ in rows[0]}
+    for day, hour, n, so_far, previous in rows[0]:
+        assert n == sum(r.day == day and int(r.log_hour) == int(hour) for r in firsts)
+        assert so_far == sum(dau[day, f"{h:02}"] for h in range(int(hour) + 1))
+        before = (date.fromisoformat(day) - timedelta(days=1)).isoformat()
+        assert previous == dau.get((before, hour), 0)
