@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import read
+from shopstream.llm.tables import in_small_batches, read
 
 SHORT_WORD = 200
 NEVER = 1 << 60
@@ -205,7 +205,7 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id",
 
     source = docs.select(id_col, text_col)
     kind = source.schema[0].dataType.simpleString()
-    return source.mapInArrow(run, f"`{id_col}` {kind}, {ENCODED}")
+    return in_small_batches(source).mapInArrow(run, f"`{id_col}` {kind}, {ENCODED}")
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.bpe import rows_in_parts
-from shopstream.llm.tables import read, small_side, stored
+from shopstream.llm.tables import in_small_batches, read, small_side, stored
 
 BUCKETS = 1 << 16
 # The text model is fitted on about this many labelled texts of each language, or on all if there are fewer.
@@ -74,7 +74,7 @@ def fit(texts: DataFrame, text_col: str, label_col: str, rows: int = TRAINING_RO
             yield pa.RecordBatch.from_arrays([pa.array([label] * len(used), pa.string()), pa.array(used),
                                               pa.array(counts[used])], names=["label", "bucket", "n"])
 
-    counted = labelled.sampleBy("label", chances, SEED).mapInArrow(count, "label string, bucket long, n long") \
+    counted = in_small_batches(labelled.sampleBy("label", chances, SEED)).mapInArrow(count, "label string, bucket long, n long") \
         .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = tuple(sorted(counted["label"].unique()))
     counts = np.zeros((BUCKETS, len(languages) + 1))
@@ -129,7 +129,7 @@ def identify_languages(texts: DataFrame, model: TextModel, ids: list[str], text_
         F.when(F.size(labels) > 1, F.element_at(labels, -1)).alias("suffix"), F.col(text_col).alias("text"))
     names = source.columns[:-1]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in source.schema[:-1])
-    scored = stored(source.mapInArrow(score, f"{schema}, likelihood array<double>, votes array<double>"))
+    scored = stored(in_small_batches(source).mapInArrow(score, f"{schema}, likelihood array<double>, votes array<double>"))
 
     everywhere = scored.agg(*[F.coalesce(F.sum(F.get("votes", F.lit(i))), F.lit(0.0)) for i in range(n)]).first()
     overall = [(v + 1.0) / (sum(everywhere) + n) for v in everywhere]

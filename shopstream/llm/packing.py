@@ -16,14 +16,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.llm.bpe import rows_in_parts
-from shopstream.llm.tables import read
+from shopstream.llm.tables import in_small_batches, read
 
 # How the byte-level vocabulary splits a text before it merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BLANK_CHARS = 100_000
+LONG_BLANK = regex.compile(rf"\s{{{BLANK_CHARS},}}")
 ROW_TOKENS = 2048
 BLOCK_TOKENS = 1 << 22
 PACKED = pa.schema([
@@ -46,6 +49,17 @@ def byte_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text; very long runs of blanks, on which the library gives up, go round its pattern."""
+    ids, end = [], 0
+    for run in LONG_BLANK.finditer(text) if len(text) >= BLANK_CHARS else ():
+        # The last blank belongs to the word that follows.
+        stop = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[end:run.start()]) + encoding._encode_single_piece(text[run.start():stop])
+        end = stop
+    return ids + encoding.encode_ordinary(text[end:]) if ids else encoding.encode_ordinary(text)
+
+
 class FreeSpace:
     """Open rows by free space, with a segment tree to find the tightest fit."""
 
@@ -131,11 +145,11 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
     shipped = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, block, held = byte_encoding(shipped.value).encode_ordinary, [], 0
+        encoding, block, held = byte_encoding(shipped.value), [], 0
         for whole in batches:
             for batch in rows_in_parts(whole):
                 for doc_id, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
-                    ids = np.array(encode(text or ""), "<i4").tobytes()
+                    ids = np.array(encode_text(encoding, text or ""), "<i4").tobytes()
                     block.append((doc_id, ids))
                     held += len(ids) // 4
                     if held >= BLOCK_TOKENS:
@@ -147,7 +161,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
     def sliced(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return rows_in_parts(batch, 256)
 
-    return docs.selectExpr(f"CAST(`{id_col}` AS BIGINT)", f"`{text_col}`").mapInArrow(run, PACKED_DDL)
+    return in_small_batches(docs).selectExpr(f"CAST(`{id_col}` AS BIGINT)", f"`{text_col}`").mapInArrow(run, PACKED_DDL)
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.bpe import rows_in_parts
-from shopstream.llm.tables import read, small_side, stored
+from shopstream.llm.tables import in_small_batches, read, small_side, stored
 
 LEAST_BYTES = 100
 ANCHOR_BYTES = 32
@@ -106,25 +106,41 @@ def _repeats(doc: np.ndarray, start: np.ndarray, version: np.ndarray, stop: np.n
                   version[begins], ends)
 
 
-def _find_stretches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of all texts; those that repeat within a batch are decided at once."""
+def _find_stretches(batches: Iterator[pa.RecordBatch], least: int, rows_held: int = CHUNK_ROWS,
+                    piece_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Stretches of all texts; those that repeat among the ``rows_held`` at hand are decided at once.
+
+    Long texts are read in pieces that overlap, so that each window lies in one of them.
+    """
+    found: list[tuple[np.ndarray, ...]] = []
+    held = 0
+
+    def settle() -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        found.clear()
+        order = np.lexsort(columns[4::-1])
+        columns = [c[order] for c in columns]
+        kept = _earliest(_changes(*columns[:2]), columns[2], columns[3])
+        yield _batch(PARTS, *[c[kept] for c in columns])
+        yield _repeats(*[c[~kept] for c in columns[2:]])
+
     for whole in batches:
-        found: list[tuple[np.ndarray, ...]] = []
         for batch in rows_in_parts(whole):
             for doc, version, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 data = (text or "").encode()
-                keys, starts, stops = anchored_stretches(data, least)
-                digests = [xxhash.xxh3_64_intdigest(data[a:b]) | 4
-                           for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
-                found.append((keys, np.array(digests, np.uint64).view(np.int64), np.full(len(keys), doc), starts,
-                              np.full(len(keys), version), stops))
-        if found:
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-            order = np.lexsort(columns[4::-1])
-            columns = [c[order] for c in columns]
-            kept = _earliest(_changes(*columns[:2]), columns[2], columns[3])
-            yield _batch(PARTS, *[c[kept] for c in columns])
-            yield _repeats(*[c[~kept] for c in columns[2:]])
+                for at in range(0, len(data) - least + 1, piece_bytes):
+                    piece = data[at:at + piece_bytes + least - 1]
+                    keys, starts, stops = anchored_stretches(piece, least)
+                    digests = [xxhash.xxh3_64_intdigest(piece[a:b]) | 4
+                               for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
+                    found.append((keys, np.array(digests, np.uint64).view(np.int64), np.full(len(keys), doc),
+                                  starts + at, np.full(len(keys), version), stops + at))
+                    held += len(keys)
+                    if held >= rows_held:
+                        yield from settle()
+                        held = 0
+    if found:
+        yield from settle()
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch], limit: int, measure: str) \
@@ -341,13 +357,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if least < ANCHOR_BYTES:
         raise ValueError(f"least must be at least {ANCHOR_BYTES}")
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63)).alias("doc"),
         # Tells different texts with one id apart.
         F.shiftright(F.xxhash64(text_col), 33).cast("int").alias("version"), F.col(text_col).alias("text"),
         F.struct(*[F.col(c) for c in carry or (id_col,)]).alias("carried"))
     place, order = ["doc", "version"], ["key", "content", "doc", "start", "version"]
-    parts = stored(texts.select(*place, "text").mapInArrow(lambda b: _find_stretches(b, least), PARTS_DDL)
+    parts = stored(texts.select(*place, "text")
+                   .mapInArrow(lambda b: _find_stretches(b, least, chunk_rows, chunk_bytes), PARTS_DDL)
                    .repartition("key").sortWithinPartitions(*order)
                    .mapInArrow(lambda b: _compare_stretches(b, chunk_rows, split), PARTS_DDL))
     wanted = stored(parts.where(F.col("content") != REPEAT).groupBy(*place)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.bpe import rows_in_parts
 from shopstream.llm.components import connected_components
-from shopstream.llm.tables import read, stored
+from shopstream.llm.tables import in_small_batches, read, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                                  names=[id_col, "fingerprint"])
 
     source = docs.select(id_col, text_col)
-    return source.mapInArrow(run, f"`{id_col}` {source.schema[0].dataType.simpleString()}, fingerprint long")
+    return in_small_batches(source).mapInArrow(run, f"`{id_col}` {source.schema[0].dataType.simpleString()}, fingerprint long")
 
 
 def _mask(start: int, stop: int) -> int:

@@ -10,6 +10,7 @@ from shopstream.session import checkpoint_root, path_join
 # A join side of up to this many rows (all columns fixed-width or short) is
 # shipped to every task; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 500_000
+BATCH_BYTES = 4 << 20
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,6 +30,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand rows to Python some megabytes at a time.
+
+    By default Arrow gathers up to 64 MB for each task, twice, beside what Python makes of them.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored ``df`` for broadcast if it has at most ``max_rows`` rows.
 

@@ -29,7 +29,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from shopstream.llm.bpe import byte_symbols, load_definition, rows_in_parts
 from shopstream.llm.packing import PATTERN
-from shopstream.llm.tables import read
+from shopstream.llm.tables import in_small_batches, read
 
 NEVER = np.int64(1 << 60)
 # Longer pieces, such as embedded images in text form, are merged one by one.
@@ -246,7 +246,7 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
 
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes")
     source = docs.select(id_col, size, text_col)
-    return source.mapInArrow(run, f"`{id_col}` {source.schema[0].dataType.simpleString()}, n_bytes long, n_tokens long")
+    return in_small_batches(source).mapInArrow(run, f"`{id_col}` {source.schema[0].dataType.simpleString()}, n_bytes long, n_tokens long")
 
 
 def document_token_counts(spark: SparkSession, root: str, limit: int = TOKEN_LIMIT) -> DataFrame:

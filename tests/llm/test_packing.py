@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from shopstream.llm.packing import best_fit_decreasing, byte_encoding, load_ranks, pack_documents
+from shopstream.llm import packing
+from shopstream.llm.packing import best_fit_decreasing, byte_encoding, encode_text, load_ranks, pack_documents
 
 
 def plain_best_fit(sizes, capacity):
@@ -51,3 +52,14 @@ def test_every_token_comes_back(spark):
     assert {d: sum((p for _, p in sorted(parts.items())), []) for d, parts in found.items()} == \
         {d: ids for d, t in rows if (ids := encode(t or ""))}
     assert pack_documents(docs.limit(0), ranks).count() == 0
+
+
+def test_long_runs_of_blanks(monkeypatch):
+    encoding, draw = byte_encoding(load_ranks()), random.Random(5)
+    text = "a" + " " * 2_000_000 + "b\n"
+    assert encoding.decode(encode_text(encoding, text)) == text
+    monkeypatch.setattr(packing, "BLANK_CHARS", 5)
+    monkeypatch.setattr(packing, "LONG_BLANK", packing.regex.compile(r"\s{5,}"))
+    for _ in range(500):
+        text = "".join(draw.choices("ab1! \n\t\u3000", (1, 1, 1, 1, 9, 5, 2, 1), k=draw.randrange(60)))
+        assert encode_text(encoding, text) == encoding.encode_ordinary(text)

@@ -85,3 +85,13 @@ def test_repeat_groups_list_all_occurrences():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(docs).count() == 0
+
+
+def test_stretches_are_held_in_limited_numbers():
+    import pyarrow as pa
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abcdefgh ", k=20_000)) for _ in range(40)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array([0] * 40, pa.int32()), pa.array(texts)],
+                                       names=["doc", "version", "text"])
+    sizes = [b.num_rows for b in repeats._find_stretches(iter([batch]), 100, 1000, 2000)]
+    assert sum(sizes) > 10_000 and max(sizes) < 1200
