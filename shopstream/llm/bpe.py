@@ -19,7 +19,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from struct import pack
 
 import numpy as np
@@ -32,7 +32,7 @@ from shopstream.llm.tables import in_small_batches, read
 
 SHORT_WORD = 200
 NEVER = 1 << 60
-WORDS_KEPT = 400_000
+WORDS_KEPT = 150_000
 ENCODED = "ids array<int>, decoded string"
 
 
@@ -43,6 +43,11 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(rest)) for b in range(256)]
 
 
+def first_half(known: dict) -> dict:
+    """The older half of a full lookup table: words met early are the frequent ones."""
+    return dict(islice(known.items(), len(known) // 2))
+
+
 class WordEncoder:
     """Encoder and decoder for a tokenizer file with lower-cased words and a word-end suffix."""
 
@@ -123,7 +128,7 @@ class WordEncoder:
             for word in self.words(plain):
                 if (known := self.by_word.get(word)) is None:
                     if len(self.by_word) >= WORDS_KEPT:
-                        self.by_word.clear()
+                        self.by_word = first_half(self.by_word)
                     known = self.merge("".join([self.symbols[b] for b in word.encode()]))
                     if len(word) <= SHORT_WORD:
                         self.by_word[word] = known
@@ -144,7 +149,7 @@ class WordEncoder:
                     ids = self.encode(piece)
                     found = (pack(f"<{len(ids)}i", *ids), self.decode(ids))
                     if len(known) >= WORDS_KEPT:
-                        known.clear()
+                        known = self.by_piece = first_half(known)
                     if len(piece) <= SHORT_WORD:
                         known[piece] = found
                 if found[0]:

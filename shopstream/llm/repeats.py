@@ -32,7 +32,8 @@ LEAST_BYTES = 100
 ANCHOR_BYTES = 32
 SPLIT_STRETCHES = 64
 CHUNK_ROWS = 200_000
-CHUNK_BYTES = 1 << 20
+# A comparison takes up to some hundred times as much memory.
+CHUNK_BYTES = 1 << 18
 # Up to so many texts, the places to compare are sent to all tasks and no text is shuffled.
 BROADCAST_TEXTS = 200_000
 
