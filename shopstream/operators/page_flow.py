@@ -26,39 +26,20 @@ def flow_pairs(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
 def page_flow_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
     """Moves a->b between consecutive actions of a session, over visits to a.
 
-    Actions are ordered within a session by ``action_time`` text, then page.
-    Identical (time, page) repeats are first collapsed to one row with a
-    count, so the per-session ordering window sees at most one row per
-    distinct second and page, however many rows a hot session has: a repeat
-    contributes ``count - 1`` moves from a page to itself, and consecutive
-    distinct (time, page) rows contribute one move each.  ``rate`` is null
-    when the page has no visits.
+    Actions are ordered within a session by ``action_time`` text, then page, repeats kept.
+    One shuffle by session finds each action's next page.  What is counted then, pages of the
+    flow by next page, is a small table that gives both the moves and the visits.  ``rate``
+    is null when the page has no visits.
     """
-    spark = actions.sparkSession
-    pairs = flow_pairs(spark, flow)
+    pairs = flow_pairs(actions.sparkSession, flow)
     pages = sorted({int(p) for p in flow})
-    steps = (actions.where(F.col("page_id").isNotNull())
-             .groupBy("session_id", "action_time", "page_id")
-             .agg(F.count(F.lit(1)).alias("c")))
     w = Window.partitionBy("session_id").orderBy("action_time", "page_id")
-    nxt = steps.select("page_id", "c", F.lead("page_id").over(w).alias("next_page"))
-    moves = (nxt.select(F.col("page_id").alias("from_page"),
-                        F.explode(F.array(
-                            F.struct(F.col("page_id").alias("to_page"),
-                                     (F.col("c") - 1).alias("m")),
-                            F.struct(F.col("next_page").alias("to_page"),
-                                     F.lit(1).cast("bigint").alias("m")),
-                        )).alias("e"))
-             .select("from_page", "e.to_page", "e.m")
-             .join(F.broadcast(pairs), ["from_page", "to_page"], "left_semi")
-             .groupBy("from_page", "to_page").agg(F.sum("m").alias("moves")))
-    visits = (steps.where(F.col("page_id").isin(pages))
-              .groupBy(F.col("page_id").alias("from_page")).agg(F.sum("c").alias("visits")))
-    counted = (pairs.join(moves, ["from_page", "to_page"], "left")
-               .join(visits, "from_page", "left")
-               .select("from_page", "to_page",
-                       F.coalesce("moves", F.lit(0)).cast("bigint").alias("moves"),
-                       F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits")))
-    return counted.withColumn(
-        "rate", F.when(F.col("visits") > 0,
-                       F.col("moves").cast("double") / F.col("visits").cast("double")))
+    hops = (actions.where(F.col("page_id").isNotNull())
+            .select(F.col("page_id").alias("from_page"), F.lead("page_id").over(w).alias("next_page"))
+            .where(F.col("from_page").isin(pages))
+            .groupBy("from_page", "next_page").agg(F.count(F.lit(1)).alias("n")))
+    moved = F.when(F.col("next_page") == F.col("to_page"), F.col("n"))
+    return (pairs.join(hops, "from_page", "left").groupBy("from_page", "to_page")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+                   for c, name in ((moved, "moves"), (F.col("n"), "visits"))])
+            .withColumn("rate", F.when(F.col("visits") > 0, F.col("moves") / F.col("visits"))))

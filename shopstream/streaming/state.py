@@ -4,14 +4,17 @@ A state table is a log: each micro-batch writes its rows under its own id,
 so a retried micro-batch overwrites exactly what its first attempt wrote.
 Reading the state means reading the log up to some id.  To keep that read
 bounded on a long-running stream, a table with a ``merge`` rule can be
-compacted: the merged rows of the whole log up to id N are written as a
-snapshot under N in a separate folder, and later reads start from the newest
-snapshot below their bound plus the log partitions after it.
+compacted at id N: the merged rows of every partition (a day, as a rule) that
+changed since the compaction before are written as a snapshot under N in a
+separate folder.  Later reads take each partition's newest snapshot below their
+bound and the log after the last compaction.  Days that no line touches any
+more are thus never read or written again by a compaction.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +43,7 @@ class StateTable:
         self.ddl = ddl
         self.partition_by = list(partition_by)
         self.merge = merge
-        self._snapshots: list[int] | None = None
+        self._snapshots: dict[tuple, set[int]] | None = None
         self._own_logs: set[int] = set()
         self._own_snapshots: set[int] = set()
 
@@ -59,13 +62,21 @@ class StateTable:
                 raise
             return schemas.empty_frame(spark, self.schema)
 
-    def snapshots(self, spark: SparkSession) -> list[int]:
-        """Ids of the snapshots written so far (read once, then kept up to date)."""
+    def snapshots(self, spark: SparkSession) -> dict[tuple, set[int]]:
+        """Ids of the snapshots of each partition (read once, then kept up to date)."""
         if self._snapshots is None:
-            ids = self._read_path(spark, self.snapshot_path).select(BATCH_ID).distinct().collect()
-            self._snapshots = sorted(r[0] for r in ids)
+            self._snapshots = {}
+            found = self._read_path(spark, self.snapshot_path).select(*self.partition_by, BATCH_ID)
+            for *partition, batch_id in found.distinct().collect():
+                self._snapshots.setdefault(tuple(partition), set()).add(batch_id)
         return self._snapshots
 
+    def _within(self, partitions: Iterable[tuple]) -> Column:
+        """Whether a row lies in one of the partitions, given by their values."""
+        return reduce(Column.__or__, [
+            reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(self.partition_by, p, strict=True)],
+                   F.lit(True)) for p in partitions], F.lit(False))
+
     def read_log(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Only the rows micro-batch ``batch_id`` wrote to the log."""
         return self._read_path(spark, self.path).where(F.col(BATCH_ID) == F.lit(batch_id))
@@ -82,16 +93,21 @@ class StateTable:
         # A crash can leave the snapshot of the micro-batch in progress incomplete, so only
         # those of earlier ones are read.  Without a bound, the newest log tells which it was.
         known = self.snapshots(spark)
+        ids = sorted(set().union(*known.values()))
         limit = before if before is not None else upto
-        if limit is None and known:
+        if limit is None and ids:
             limit = log.agg(F.max(BATCH_ID)).first()[0]
-            base = [s for s in known if limit is not None and s < limit] or known[:-1]
+            base = [s for s in ids if limit is not None and s < limit] or ids[:-1]
         else:
-            base = [s for s in known if s < limit] if known else []
+            base = [s for s in ids if s < limit] if ids else []
         if not base:
             return log
-        snapshot = (self._read_path(spark, self.snapshot_path)
-                    .where(F.col(BATCH_ID) == F.lit(base[-1])))
+        newest: dict[int, list[tuple]] = {}
+        for partition, made in known.items():
+            if usable := [s for s in made if s <= base[-1]]:
+                newest.setdefault(max(usable), []).append(partition)
+        chosen = [(F.col(BATCH_ID) == F.lit(s)) & self._within(p) for s, p in newest.items()]
+        snapshot = self._read_path(spark, self.snapshot_path).where(reduce(Column.__or__, chosen))
         return snapshot.unionByName(log.where(F.col(BATCH_ID) > F.lit(base[-1])))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
@@ -101,28 +117,35 @@ class StateTable:
         self._own_logs.add(batch_id)
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Write the merged state up to ``batch_id`` as a snapshot, then remove
-        snapshots and log partitions of this run that no read can need any more
-        (those at or below the previous snapshot; a retry of this micro-batch
-        still reads from the previous snapshot)."""
+        """Write a snapshot of the partitions that changed since the last one, then remove
+        snapshots and log partitions of this run that no read can need any more.
+        A retry of this micro-batch still reads from the previous snapshots.  One
+        goes as a whole, once each of its partitions has a newer snapshot among them."""
         if self.merge is None:
             return
-        previous = [s for s in self.snapshots(spark) if s < batch_id]
-        merged = self.merge(self.read(spark, upto=batch_id)).withColumn(
-            BATCH_ID, F.lit(batch_id).cast("bigint"))
-        write_partitioned(merged.select(*self._columns()), self.snapshot_path,
-                          self.partition_by, "parquet", batch_id)
-        self._snapshots = sorted(set(self.snapshots(spark)) | {batch_id})
+        known = self.snapshots(spark)
+        previous = max((s for made in known.values() for s in made if s < batch_id), default=None)
+        log = self._read_path(spark, self.path).where(F.col(BATCH_ID) <= F.lit(batch_id))
+        if previous is not None:
+            log = log.where(F.col(BATCH_ID) > F.lit(previous))
+        changed = [tuple(r) for r in log.select(*self.partition_by).distinct().collect()] if self.partition_by else [()]
+        if not changed:
+            return
+        merged = self.merge(self.read(spark, upto=batch_id).where(self._within(changed)))
+        write_partitioned(merged.select(*self._columns()), self.snapshot_path, self.partition_by, "parquet", batch_id)
+        for partition in changed:
+            known.setdefault(partition, set()).add(batch_id)
         self._own_snapshots.add(batch_id)
-        if previous:
-            keep_from = previous[-1]
-            old_snapshots = {s for s in self._own_snapshots if s < keep_from}
-            old_logs = {b for b in self._own_logs if b <= keep_from}
+        if previous is not None:
+            needed = {max(s for s in made if s <= previous) for made in known.values() if min(made) <= previous}
+            old_snapshots = {s for s in self._own_snapshots if s < previous} - needed
+            old_logs = {b for b in self._own_logs if b <= previous}
             self.drop_batches(spark, self.snapshot_path, old_snapshots)
             self.drop_batches(spark, self.path, old_logs)
             self._own_snapshots -= old_snapshots
             self._own_logs -= old_logs
-            self._snapshots = [s for s in self._snapshots if s not in old_snapshots]
+            for made in known.values():
+                made -= old_snapshots
 
     def drop_batches(self, spark: SparkSession, folder: str, ids: set[int]) -> None:
         """Delete the micro-batch folders ``ids`` under every partition of ``folder``."""

@@ -85,3 +85,34 @@ def test_fractions_are_cut_not_rounded(spark):
     texts = ["25.99999999999", " -3.9999999999999 ", "7", "1e2", ".5", "x", "", "12."]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(whole_number("t", "int")).collect()
     assert [r[0] for r in found] == [25, -3, 7, 100, 0, None, None, 12]
+
+
+def test_compaction_leaves_untouched_days_alone(spark, tmp_path):
+    def table():
+        return StateTable(str(tmp_path), "counts", "key STRING, n BIGINT, day STRING", ("day",),
+                          merge=lambda df: df.groupBy("key", "day").agg(F.sum("n").alias("n")))
+
+    def snapshots():
+        return {(p.parent.name, p.name): max(f.stat().st_mtime_ns for f in p.glob("part-*"))
+                for p in (tmp_path / "counts_snapshots").glob("day=*/batch_id=*")}
+
+    state, expected = table(), {}
+    days = [["d1", "d2"], ["d1"], ["d2"], ["d2", None], ["d2"], ["d3"], ["d2"], ["d2"]]
+    for batch, touched in enumerate(days):
+        state.write(spark.createDataFrame([("k", 1, d) for d in touched], "key string, n long, day string"), batch)
+        for day in touched:
+            expected[day] = expected.get(day, 0) + 1
+        if batch % 2:
+            earlier = snapshots()
+            state.compact(spark, batch)
+            later = snapshots()
+            assert {day for day, made in later if made == f"batch_id={batch}"} == \
+                {f"day={d or '__HIVE_DEFAULT_PARTITION__'}" for d in [*days[batch - 1], *touched]}
+            assert all(later[k] == earlier[k] for k in later.keys() & earlier.keys())
+        # A restarted job, and one that has not seen the last compaction finish, read the same.
+        for reader in (state, table()):
+            found = reader.read(spark).groupBy("day").agg(F.sum("n")).collect()
+            assert dict(map(tuple, found)) == expected
+            again = reader.read(spark, upto=batch).groupBy("day").agg(F.sum("n")).collect()
+            assert dict(map(tuple, again)) == expected
+    assert ("day=d1", "batch_id=1") in snapshots()

@@ -75,7 +75,7 @@ def test_ad_stream_on_table_lines_with_bans(spark, sf001):
         engine.process(chunked.where(F.col("c") == i).drop("c"), i)
     engine.process(chunked.where(F.col("c") == 3).drop("c"), 3)  # retry after a compaction
     engine.process(chunked.where(F.col("c") == 4).drop("c"), 4)
-    assert engine.clicks.snapshots(spark) == [1, 3]
+    assert set().union(*engine.clicks.snapshots(spark).values()) == {1, 3}
     assert engine.clicks.read_log(spark, 0).count() == 0  # removed once covered
     parsed = ads.parse_ad_clicks(lines)
     gated = ads.gate_clicks(parsed, 20)
