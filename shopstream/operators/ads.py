@@ -222,7 +222,8 @@ def unique_clickers_estimate(accepted: DataFrame, lg_k: int = DEFAULT_LG_K) -> D
 def upsert_by_key(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Keys present in ``updates`` take its row; other stored keys keep theirs.
 
-    Applying the same updates twice gives the same table.
+    Applying the same updates twice gives the same table.  Null is a key value like any other.
     """
-    kept = stored.join(updates.select(*keys), keys, "left_anti")
+    changed = updates.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
+    kept = stored.join(changed, [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in keys], "left_anti")
     return kept.unionByName(updates.select(*stored.columns))

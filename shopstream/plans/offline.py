@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream import schemas
-from shopstream.operators import approx, area_products, categories, cohort, counts, page_flow, together
+from shopstream.operators import approx, area_products, categories, cohort, counts, page_flow, searches, together
 from shopstream.operators.joins import broadcast_if_small
 from shopstream.sources.tables import read_table
 
@@ -41,28 +41,6 @@ def cohort_actions(spark: SparkSession, root: str, start_date: str | None = DEFA
                                 **_cohort_bounds(start_date, end_date, min_age, max_age))
 
 
-# An example of narrowing: women (in the spellings the profile table carries),
-# the first twenty cities and the first ten categories.
-EXAMPLE_GENDERS = ("female", "F", "f", "Female")
-EXAMPLE_CITY_IDS = tuple(range(1, 21))
-EXAMPLE_CATEGORY_IDS = ("1", "2", "3", "4", "5", "6", "7", "8", "9", "10")
-
-# DuckDB statement of the cohort narrowed by the example lists above.
-NARROWED_COHORT_SQL = """
-SELECT a.*
-FROM user_visit_action a
-WHERE a.date BETWEEN '2025-11-05' AND '2025-11-12'
-  AND a.user_id IN (SELECT user_id FROM user_info WHERE age BETWEEN 20 AND 50
-                    AND gender IN ('female', 'F', 'f', 'Female'))
-  AND a.city_id BETWEEN 1 AND 20
-  AND (CAST(a.click_category_id AS VARCHAR) IN ('1','2','3','4','5','6','7','8','9','10')
-       OR coalesce(len(list_intersect(string_split(a.order_category_ids, ','),
-                ['1','2','3','4','5','6','7','8','9','10'])) > 0, false)
-       OR coalesce(len(list_intersect(string_split(a.pay_category_ids, ','),
-                ['1','2','3','4','5','6','7','8','9','10'])) > 0, false))
-"""
-
-
 def cohort_attribute_filters(spark: SparkSession, root: str,
                              start_date: str | None = DEFAULT_START_DATE,
                              end_date: str | None = DEFAULT_END_DATE,
@@ -163,6 +141,11 @@ def page_flow_conversion(spark: SparkSession, root: str,
     return page_flow.page_flow_conversion(read_table(spark, root, "user_visit_action"), flow)
 
 
+def search_term_results(spark: SparkSession, root: str) -> DataFrame:
+    """How often searches for each term lead to a click, an order or a payment."""
+    return searches.search_term_results(read_table(spark, root, "user_visit_action"))
+
+
 def category_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Sessions that click, then order, then pay for each category."""
     return categories.category_funnel(read_table(spark, root, "user_visit_action"))

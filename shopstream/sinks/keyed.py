@@ -1,54 +1,50 @@
-"""A keyed table updated by upserts: the latest value per key.
+"""A keyed table updated by upserts: the latest row per key.
 
-Each upsert writes a complete new snapshot under its batch id, computed from
-the newest snapshot of an earlier batch id.  A snapshot is never overwritten
-while it is being read, and repeating a batch id rewrites the same snapshot,
-so an upsert is idempotent per batch id.  Old snapshots can be dropped by the
-owner of the folder once no reader needs them.
+An upsert writes only its own rows, under its batch id.  Repeating a batch id replaces
+them, so an upsert that is run again after a failure adds nothing.  Reading picks the
+newest row of each key.  Every ``compact_every`` upserts the newest rows of the partitions
+that changed are written together, so that neither reads nor writes grow with the number
+of upserts.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.operators.ads import upsert_by_key
-from shopstream.sinks.files import write_partitioned
-
-VERSION = "batch_id"
+from shopstream.streaming.state import BATCH_ID, StateTable
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: list[str], ddl: str):
-        self.path = path
-        self.keys = list(keys)
-        self.ddl = ddl
+    """The table under ``path``.  Null is a key value like any other.
 
-    def _all(self, spark: SparkSession) -> DataFrame:
-        schema = schemas.struct_of(f"{self.ddl}, {VERSION} BIGINT")
-        try:
-            return spark.read.schema(schema).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return schemas.empty_frame(spark, schema)
+    The newest row of a key is the one with the highest ``version``, a column of the table,
+    whatever order the rows came in; without ``version`` it is the one upserted last.
+    """
+
+    def __init__(self, path: str, keys: list[str], ddl: str, partition_by: tuple[str, ...] = (),
+                 version: str | None = None, compact_every: int = 10):
+        self.keys = list(keys)
+        self.columns = schemas.column_names(ddl)
+        self.version = version or BATCH_ID
+        self.rows = StateTable(path, "rows", ddl, partition_by, self._newest)
+        self.compact_every = compact_every
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in self.columns if c not in self.keys]
+        # Of rows with equal versions the largest wins, so that the order of upserts plays no part.
+        order = F.struct(self.version, *values)
+        picked = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), order).alias("newest"))
+        return picked.select(*self.keys, "newest.*").select(*self.columns)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The newest snapshot (of a batch id below ``before``, if given)."""
-        df = self._all(spark)
-        if before is not None:
-            df = df.where(F.col(VERSION) < F.lit(before))
-        newest = df.agg(F.max(VERSION).alias("v")).first()["v"]
-        cols = schemas.column_names(self.ddl)
-        if newest is None:
-            return df.select(*cols).limit(0)
-        return df.where(F.col(VERSION) == F.lit(newest)).select(*cols)
+        """The newest row of each key (among upserts with a batch id below ``before``, if given,
+        which must not lie before the last compaction but one)."""
+        return self._newest(self.rows.read(spark, before=before))
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Keys in ``updates`` take its values; other keys keep theirs."""
-        spark = updates.sparkSession
-        base = self.read(spark, before=batch_id)
-        merged = upsert_by_key(base, updates.select(*base.columns), self.keys)
-        write_partitioned(merged, self.path, [], "parquet", batch_id)
+        self.rows.write(updates, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.rows.compact(updates.sparkSession, batch_id)

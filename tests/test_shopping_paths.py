@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.asof import latest_before
 from shopstream.operators.categories import category_funnel
+from shopstream.operators.searches import search_term_results
 from shopstream.operators.together import also_clicked, shared_sessions
 from shopstream.plans import ads as ad_jobs
 
@@ -73,3 +74,15 @@ def test_similarity_is_symmetric_and_ignores_repeats(spark):
     for rows in (table, table.union(table)):
         assert sorted(map(tuple, also_clicked(rows).collect())) == expected
     assert [tuple(r) for r in also_clicked(table, n=1).where("product_id = 1").collect()] == expected[:1]
+
+
+def test_searches_last_until_the_next_one(spark):
+    rows = [("a", "10:00", "Red  Shoes", None), ("a", "10:05", None, 1), ("a", "10:10", " red shoes ", None),
+            ("a", "10:10", "hat", None), ("a", "10:15", "  ", None), ("a", "10:20", None, 2), ("a", "10:30", "hat", None),
+            ("b", "09:00", None, 1), ("b", "10:00", "hat", None), ("b", None, "hat", None), ("b", None, None, 1)]
+    expected = {("red shoes", 2, 2, 0, 0, 1.0), ("hat", 4, 1, 0, 0, 0.25)}
+    for table in (rows, rows[::-1] + rows):
+        found = spark.createDataFrame(table, "session_id string, action_time string, search_keyword string, "
+                                             "click_category_id long") \
+            .selectExpr("*", "string(null) order_category_ids", "string(null) pay_category_ids")
+        assert set(map(tuple, search_term_results(found).collect())) == expected

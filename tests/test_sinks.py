@@ -168,3 +168,24 @@ def test_app_logs_to_stored_daily_users(spark, sf001, tmp_path):
         assert so_far == sum(dau[day, f"{h:02}"] for h in range(int(hour) + 1))
         before = (date.fromisoformat(day) - timedelta(days=1)).isoformat()
         assert previous == dau.get((before, hour), 0)
+
+
+def test_keyed_table_treats_null_as_a_key_and_compacts(spark, tmp_path):
+    ddl = "day STRING, k STRING, v BIGINT"
+    table = KeyedTable(str(tmp_path), ["day", "k"], ddl, ("day",), compact_every=2)
+    for number in range(5):
+        table.upsert(spark.createDataFrame([(None, None, number), ("d", str(number), number)], ddl), number)
+    expected = {(None, None, 4), *[("d", str(n), n) for n in range(5)]}
+    assert set(map(tuple, table.read(spark).collect())) == expected
+    # Another process finds the same.
+    assert set(map(tuple, KeyedTable(str(tmp_path), ["day", "k"], ddl, ("day",)).read(spark).collect())) == expected
+
+
+def test_keyed_table_goes_by_version_whatever_the_order(spark, tmp_path):
+    ddl = "k BIGINT, v STRING, position BIGINT"
+    rows = [(1, "new", 1), (1, "paid", 2), (2, None, 9), (2, "new", 5), (1, "paid", 2)]
+    for name, order in (("a", rows), ("b", rows[::-1])):
+        table = KeyedTable(str(tmp_path / name), ["k"], ddl, version="position", compact_every=2)
+        for number, row in enumerate(order):
+            table.upsert(spark.createDataFrame([row], ddl), number)
+        assert sorted(map(tuple, table.read(spark).collect())) == [(1, "paid", 2), (2, None, 9)]
