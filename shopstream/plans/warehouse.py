@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.operators import area_products, categories, cohort, page_flow
+from shopstream.operators import area_products, categories, cohort, page_flow, profiles
 from shopstream.operators.joins import broadcast_if_small
-from shopstream.plans import offline
+from shopstream.plans import activity, ads, offline
 from shopstream.session import job_folder, path_join
 from shopstream.sinks.tables import (check_schema, ensure_database, replace_table,
                                      truncate_and_load)
@@ -163,3 +163,15 @@ def warehouse_report_run(spark: SparkSession, root: str,
             F.col(value).alias("value"))
 
     return reduce(DataFrame.unionByName, [common(report, *columns) for report, columns in NIGHTLY_REPORTS.items()])
+
+
+def user_profiles(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """What shop, app, ads and sales know of each user, stored as one table in place of the last."""
+    location = _report_location(spark, location)
+    rows = profiles.user_profiles(
+        read_table(spark, root, "user_info"), read_table(spark, root, "user_visit_action"),
+        activity.launch_parse(spark, root), ads.ad_click_parse(spark, root), ads.ad_blacklist(spark, root),
+        read_table(spark, root, "sale_detail_raw"))
+    table = f"{REPORT_DATABASE}.user_profiles"
+    replace_table(rows, table, path_join(location, "user_profiles"))
+    return spark.table(table)

@@ -21,13 +21,17 @@ class KeyedTable:
 
     The newest row of a key is the one with the highest ``version``, a column of the table,
     whatever order the rows came in; without ``version`` it is the one upserted last.
+
+    ``deleted`` names a column that is true in rows that delete their key.  Such a row stays
+    stored, unseen, so that an older one that comes in later does not bring the key back.
     """
 
     def __init__(self, path: str, keys: list[str], ddl: str, partition_by: tuple[str, ...] = (),
-                 version: str | None = None, compact_every: int = 10):
+                 version: str | None = None, deleted: str | None = None, compact_every: int = 10):
         self.keys = list(keys)
         self.columns = schemas.column_names(ddl)
         self.version = version or BATCH_ID
+        self.deleted = deleted
         self.rows = StateTable(path, "rows", ddl, partition_by, self._newest)
         self.compact_every = compact_every
 
@@ -41,7 +45,8 @@ class KeyedTable:
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The newest row of each key (among upserts with a batch id below ``before``, if given,
         which must not lie before the last compaction but one)."""
-        return self._newest(self.rows.read(spark, before=before))
+        newest = self._newest(self.rows.read(spark, before=before))
+        return newest.where(~F.coalesce(self.deleted, F.lit(False))).drop(self.deleted) if self.deleted else newest
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Keys in ``updates`` take its values; other keys keep theirs."""
