@@ -111,6 +111,13 @@ def read_archive(data: bytes) -> Iterator[bytes]:
         rest = rest[len(rest) - len(reader.unused_data):]
 
 
+def spark_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI on the file system that Spark itself takes for it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return f"file://{found.getPath()}" if found.getScheme() == "file" else found.toString()
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html") -> DataFrame:
     """Write every page as a WARC record into ``*.warc.zst`` files in ``folder``.
@@ -132,7 +139,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = rows.join(small_side(stored(full)), "digest", "left").select(
         "page_id", "url", "payload", "digest",
         F.when(~F.col("kept").eqNullSafe(F.col("page_id")), F.col("kept")).alias("refers_to"))
-    to = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    to = spark_uri(pages.sparkSession, folder)
     store, root = fs.FileSystem.from_uri(to)
     store.create_dir(root, recursive=True)
 

@@ -36,3 +36,15 @@ def test_archive_layout():
     assert frame == 0x184D2A5D and size > 0
     assert list(warc.read_archive(data)) == records
     assert list(warc.read_archive(warc.write_archive(records[:1]))) == records[:1]
+
+
+def test_folders_lie_where_spark_looks_for_them(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert warc.spark_uri(spark, "/a/b") == warc.spark_uri(spark, "file:/a/b") == "file:///a/b"
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://shared/")
+    conf.set("fs.viewfs.mounttable.shared.link./a", "file:///tmp")
+    try:
+        assert warc.spark_uri(spark, "/a/b") == "viewfs://shared/a/b"
+    finally:
+        conf.set("fs.defaultFS", before)
