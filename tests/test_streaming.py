@@ -161,6 +161,16 @@ def test_intake_stream_idempotent_per_micro_batch(spark):
     assert spark.read.parquet(os.path.join(out, "rejects")).count() == 1
 
 
+def test_intake_stream_starts_with_an_empty_micro_batch(spark, tmp_path):
+    # A body made up for the test.
+    raw = spark.createDataFrame([(0, '{"type":"event","a":1}')], "arrival_seq BIGINT, body STRING") \
+        .withColumn("received_at", F.timestamp_millis(F.lit(DAY)))
+    job = LogIntakeStream(str(tmp_path))
+    job.process(raw.limit(0), 0)
+    job.process(raw, 1)
+    assert sorted(r.sink for r in job.lines(spark).collect()) == ["archive", "event"]
+
+
 def test_sliding_publication_with_bounded_state(spark, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "ad_click_lines.parquet"))
     engine = AdClickStream(tempfile.mkdtemp(prefix="adslide-"), threshold=20)
