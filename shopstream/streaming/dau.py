@@ -8,6 +8,11 @@ that sees a user on a day wins, even if an earlier launch arrives later, so
 the stored rows can differ from the batch DAU table while the keys, and so
 the daily counts, always agree.
 
+With ``interval_lines`` the same rule holds for intervals of so many numbers of
+``arrival_seq`` within a micro-batch.  A backlog can then be taken in a few large
+micro-batches and leaves the rows that one micro-batch per interval would have left,
+provided that no interval is split between two of them.
+
 The seen check reads only the days present in the micro-batch (partition
 pruning), so its cost follows the batch, not the history.
 """
@@ -29,13 +34,14 @@ DEFAULT_INTERVAL = "5 seconds"
 class DailyActiveUserStream:
     """State and micro-batch logic of the real-time DAU job."""
 
-    def __init__(self, state_dir: str, compact_every: int = 10):
+    def __init__(self, state_dir: str, compact_every: int = 10, interval_lines: int | None = None):
         cols = [f for f in schemas.STARTUP_LOG.split(", ") if not f.startswith("log_date ")]
         # Stored (day, user) pairs never repeat across micro-batches, so a
         # snapshot is simply all rows so far.
         self.dau = StateTable(state_dir, "dau", ", ".join(cols) + ", log_date STRING",
                               ("log_date",), merge=lambda rows: rows)
         self.compact_every = compact_every
+        self.interval_lines = interval_lines
         self.rejects = StateTable(state_dir, "rejects",
                                   "arrival_seq BIGINT, value STRING, reason STRING")
 
@@ -47,7 +53,7 @@ class DailyActiveUserStream:
                                .select("arrival_seq", "value", "reason"), batch_id)
             launches = (classified.where(F.col("reason").isNull())
                         .select(*activity.LAUNCH_COLUMNS))
-            firsts = activity.daily_active_users(launches).persist()
+            firsts = activity.daily_active_users(launches, self.interval_lines).persist()
             try:
                 days = [r["log_date"] for r in firsts.select("log_date").distinct().collect()]
                 seen = (self.dau.read(spark, before=batch_id)

@@ -143,6 +143,19 @@ def test_dau_stream_first_micro_batch_wins(spark):
     assert job.rejects.read(spark).count() == 1
 
 
+def test_dau_stream_takes_a_backlog_interval_by_interval(spark, tmp_path):
+    # Launch lines made up for the test; each user's earliest launch arrives in a later interval.
+    values = [launch(DAY + 5000, "a"), launch(DAY + 4000, "a"), launch(DAY + 1000, "a"), launch(DAY + 9000, "b"),
+              launch(DAY + 2000, "b"), launch(DAY + 3000, "c")]
+    lines = spark.createDataFrame(list(enumerate(values)), "arrival_seq BIGINT, value STRING")
+    single, backlog = DailyActiveUserStream(str(tmp_path / "a")), DailyActiveUserStream(str(tmp_path / "b"), interval_lines=2)
+    for number in range(3):
+        single.process(lines.where(F.floor(F.col("arrival_seq") / 2) == number), number)
+    backlog.process(lines, 0)
+    assert same_rows(backlog.table(spark), single.table(spark))
+    assert {r.uid: r.ts - DAY for r in backlog.table(spark).collect()} == {"a": 4000, "b": 9000, "c": 3000}
+
+
 def test_intake_stream_idempotent_per_micro_batch(spark):
     # Bodies made up for the test; the last one is deliberately not JSON.
     raw = spark.createDataFrame(
