@@ -52,6 +52,7 @@ def also_clicked(actions: DataFrame, n: int = 10, block_products: int = BLOCK_PR
     both = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),
                              F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id"))))
     best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), F.desc("shared_sessions"), "other_product_id")
-    return alike.select(both.alias("p"), F.col("shared").alias("shared_sessions"), "similarity") \
+    # Ranking sorts all pairs of a task; evened out, tasks grow in number with the pairs, not in size.
+    return alike.hint("rebalance").select(both.alias("p"), F.col("shared").alias("shared_sessions"), "similarity") \
         .select("p.*", "shared_sessions", "similarity") \
         .withColumn("rank_no", F.row_number().over(best).cast("int")).where(F.col("rank_no") <= n)

@@ -76,6 +76,12 @@ def test_similarity_is_symmetric_and_ignores_repeats(spark):
     assert [tuple(r) for r in also_clicked(table, n=1).where("product_id = 1").collect()] == expected[:1]
 
 
+def test_pairs_are_evened_out_before_they_are_ranked(spark):
+    table = spark.createDataFrame([("x", 1), ("x", 2)], "session_id string, click_product_id long")
+    plan = also_clicked(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("WindowGroupLimit") < plan.index("RebalancePartitions") < plan.index("Aggregate")
+
+
 def test_searches_last_until_the_next_one(spark):
     rows = [("a", "10:00", "Red  Shoes", None), ("a", "10:05", None, 1), ("a", "10:10", " red shoes ", None),
             ("a", "10:10", "hat", None), ("a", "10:15", "  ", None), ("a", "10:20", None, 2), ("a", "10:30", "hat", None),
