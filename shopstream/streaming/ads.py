@@ -39,6 +39,8 @@ users whose ban moved, and the totals of the keys it changed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,6 +58,8 @@ DEFAULT_SLIDE_MS = 6_000
 # null it equals itself in joins and filters.
 NO_DAY = "undated"
 HOUR_MS = 3_600_000
+ROWS_PER_PARTITION = 10_000
+LEAST_PARTITIONS = 3
 
 
 class AdClickStream:
@@ -371,7 +375,7 @@ class AdClickStream:
     def start(self, lines: DataFrame, checkpoint_dir: str, trigger: dict | None = None,
               query_name: str | None = None) -> StreamingQuery:
         """Start the streaming query over a stream of lines."""
-        writer = (lines.writeStream.foreachBatch(static_plans(self.process))
+        writer = (lines.writeStream.foreachBatch(static_plans(self.process, lines.sparkSession))
                   .option("checkpointLocation", checkpoint_dir)
                   .trigger(**(trigger or {"processingTime": f"{self.batch_ms} milliseconds"})))
         if query_name:
@@ -392,7 +396,7 @@ def _earliest_ban(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
 
 
-def static_plans(process):
+def static_plans(process: Callable[[DataFrame, int], None], spark: SparkSession) -> Callable[[DataFrame, int], None]:
     """Wrap a micro-batch function to plan its queries without adaptive execution.
 
     A streaming query runs its micro-batches in its own copy of the session,
@@ -400,7 +404,13 @@ def static_plans(process):
     are small and their sizes are known from the files, so static plans pick
     the same broadcasts, while re-planning after every shuffle stage would
     cost more than the stages themselves.
+
+    The number of shuffle partitions follows the lines of the micro-batch, up to the
+    setting of ``spark``: each partition costs a task per stage and a file per day of a
+    state table, which later micro-batches must read.
     """
+    # Taken here, as a restarted query begins with the settings of its last micro-batch.
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(lines: DataFrame, batch_id: int) -> None:
         conf = lines.sparkSession.conf
@@ -408,6 +418,15 @@ def static_plans(process):
         # State tables have one folder per day and micro-batch; list them in
         # the driver rather than with a Spark job per read.
         conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
-        process(lines, batch_id)
+        rows = lines.count()
+        partitions = shuffle_partitions(rows, most)
+        conf.set("spark.sql.shuffle.partitions", str(partitions))
+        # A backlog can come in a single file; its lines are parsed by all partitions.
+        process(lines.repartition(partitions, "arrival_seq") if rows > ROWS_PER_PARTITION else lines, batch_id)
 
     return run
+
+
+def shuffle_partitions(rows: int, most: int) -> int:
+    """One partition for every ``ROWS_PER_PARTITION`` lines, but a few for the state they meet."""
+    return min(most, max(LEAST_PARTITIONS, -(-rows // ROWS_PER_PARTITION)))

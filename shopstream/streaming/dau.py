@@ -74,7 +74,7 @@ class DailyActiveUserStream:
 
     def start(self, lines: DataFrame, checkpoint_dir: str, trigger: dict | None = None
               ) -> StreamingQuery:
-        return (lines.writeStream.foreachBatch(static_plans(self.process))
+        return (lines.writeStream.foreachBatch(static_plans(self.process, lines.sparkSession))
                 .option("checkpointLocation", checkpoint_dir)
                 .trigger(**(trigger or {"processingTime": DEFAULT_INTERVAL}))
                 .start())

@@ -62,7 +62,7 @@ class DeviceAlertStream:
             self.events.compact(spark, batch_id)
 
     def start(self, raw: DataFrame, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-        return (raw.writeStream.foreachBatch(static_plans(self.process))
+        return (raw.writeStream.foreachBatch(static_plans(self.process, raw.sparkSession))
                 .option("checkpointLocation", checkpoint_dir)
                 .trigger(**(trigger or {"processingTime": "10 seconds"}))
                 .start())

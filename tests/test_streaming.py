@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopstream import schemas
 from shopstream.operators import activity, ads
 from shopstream.sources.streams import file_line_stream
-from shopstream.streaming.ads import AdClickStream
+from shopstream.streaming.ads import AdClickStream, static_plans
 from shopstream.streaming.dau import DailyActiveUserStream
 from shopstream.streaming.intake import LogIntakeStream
 from shopstream.streaming.state import BATCH_ID as BATCH_ID_COL
@@ -247,3 +247,27 @@ def test_empty_micro_batches_change_nothing(spark):
     job = DailyActiveUserStream(tempfile.mkdtemp(prefix="dauempty-"))
     job.process(empty, 0)
     assert job.table(spark).count() == 0
+
+
+def state_files(folder):
+    return [f for _, _, files in os.walk(folder) for f in files if f.endswith(".parquet")]
+
+
+def test_a_backlog_in_one_file_is_parsed_by_several_tasks(spark):
+    seen = []
+    own = spark.newSession()  # The wrapper changes settings of the session it runs in.
+    lines = own.range(50_000).selectExpr("id AS arrival_seq", "'x' AS value").coalesce(1)
+    static_plans(lambda found, _: seen.append((found.rdd.getNumPartitions(), found.count())), spark)(lines, 0)
+    assert seen[0][0] >= 4 and seen[0][1] == 50_000
+
+
+def test_a_short_micro_batch_leaves_few_state_files(spark):
+    """Clicks made up for the test: 300 users on one day."""
+    work = tempfile.mkdtemp(prefix="adfiles-")
+    rows = [(n, click(DAY + n, f"u{n}")) for n in range(300)]
+    spark.createDataFrame(rows, "arrival_seq BIGINT, value STRING").write.parquet(f"{work}/source")
+    engine = AdClickStream(f"{work}/state")
+    engine.start(file_line_stream(spark, f"{work}/source", schemas.AD_CLICK_LINES), f"{work}/checkpoint",
+                 {"availableNow": True}).awaitTermination()
+    assert engine.accepted_counts(spark).count() == 300
+    assert len(state_files(f"{work}/state/clicks")) <= 3
