@@ -48,7 +48,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions.ranking import ranking_json
 from shopstream.functions.timefmt import MS_PER_DAY, MS_PER_MINUTE, floor_div, utc_day, utc_hour_minute
 from shopstream.operators import ads
-from shopstream.operators.joins import broadcast_if_small
+from shopstream.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shopstream.streaming.state import BATCH_ID, StateTable, latest_per_key
 
 CITY_KEY = ["day", "area", "city", "ad_id"]
@@ -125,35 +125,29 @@ class AdClickStream:
             parsed = classified.where(F.col("reason").isNull()).select(*ads.CLICK_COLUMNS)
             delta = self._aggregate(parsed).persist()
             self.clicks.write(delta, batch_id)
-            info = delta.agg(F.collect_set("day").alias("days"),
-                             F.max("max_ts").alias("newest")).first()
+            info = delta.agg(F.collect_set("day").alias("days"), F.count(F.lit(1)).alias("rows")).first()
         finally:
             classified.unpersist()
         # A cached frame must not read a state folder that this micro-batch
         # writes afterwards, so each state table is read back (and cached)
         # only once its write for this micro-batch is done.
+        changed = known = None
         try:
-            self._update_bans(spark, delta, info["days"], batch_id)
-            old_bans = (self.current_bans(spark, upto=batch_id - 1)
-                        .withColumnRenamed("ban_batch", "old_ban"))
-            changed = (self.bans.read_log(spark, batch_id)
-                       .select("user_id", "ban_batch").join(old_bans, "user_id", "left")
-                       .persist())
+            if self._update_bans(spark, delta, info["days"], info["rows"], batch_id):
+                old_bans = (self.current_bans(spark, upto=batch_id - 1)
+                            .withColumnRenamed("ban_batch", "old_ban"))
+                changed = (self.bans.read_log(spark, batch_id)
+                           .select("user_id", "ban_batch").join(old_bans, "user_id", "left")
+                           .persist())
             known = self.current_bans(spark, upto=batch_id).persist()
             bans = broadcast_if_small(known)
-            try:
-                self._update_totals(spark, delta, changed, bans, batch_id)
-                touched = (self.city_totals.read_log(spark, batch_id)
-                           .select("day", "area").distinct().persist())
-                self._update_rankings(spark, touched, batch_id)
-                touched.unpersist()
-                if self.publish_last_hour:
-                    self._publish_last_hour(spark, delta, bans, batch_id)
-            finally:
-                changed.unpersist()
-                known.unpersist()
+            self._update_totals(spark, delta, info["days"], changed, bans, batch_id)
+            if self.publish_last_hour:
+                self._publish_last_hour(spark, delta, bans, batch_id)
         finally:
-            delta.unpersist()
+            for frame in (changed, known, delta):
+                if frame is not None:
+                    frame.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             for table in (self.clicks, self.bans, self.city_totals, self.rankings):
                 table.compact(spark, batch_id)
@@ -172,69 +166,82 @@ class AdClickStream:
         return (self.bans.read(spark, upto=upto).groupBy("user_id")
                 .agg(F.min("ban_batch").alias("ban_batch")))
 
-    def _update_bans(self, spark: SparkSession, delta: DataFrame, days: list,
-                     batch_id: int) -> None:
+    def _update_bans(self, spark: SparkSession, delta: DataFrame, days: list, rows: int,
+                     batch_id: int) -> bool:
         """Recompute bans of the groups this micro-batch touched and log the
-        users whose ban appeared or moved earlier.
+        users whose ban appeared or moved earlier; false if there can be none.
 
         Only groups whose total exceeds the threshold can ban, so the
         running-sum window runs on those few groups.
         """
-        groups = delta.select(*GROUP_KEY).distinct()
         history = (self.clicks.read(spark, upto=batch_id)
-                   .where(F.col("day").isin(days) if days else F.lit(False))
-                   .join(groups, GROUP_KEY, "left_semi")
-                   .groupBy(*GROUP_KEY, "batch").agg(F.sum("n").alias("n")))
+                   .where(F.col("day").isin(days) if days else F.lit(False)))
+        if rows <= DEFAULT_BROADCAST_ROWS:
+            # A larger micro-batch touches much of its days; looking at all their groups
+            # takes less than sorting out the others, whose bans stay as they are.
+            history = history.join(F.broadcast(delta.select(*GROUP_KEY)), GROUP_KEY, "left_semi")
         heavy = (history.groupBy(*GROUP_KEY).agg(F.sum("n").alias("total"))
-                 .where(F.col("total") > self.threshold).select(*GROUP_KEY))
-        candidates = ads.ban_batches_from_counts(
-            history.join(heavy, GROUP_KEY, "left_semi"), self.threshold)
-        old = (self.current_bans(spark, upto=batch_id - 1)
-               .withColumnRenamed("ban_batch", "old_ban"))
-        changed = (candidates.join(old, "user_id", "left")
-                   .where(F.col("old_ban").isNull() | (F.col("ban_batch") < F.col("old_ban"))))
-        self.bans.write(changed.select("user_id", "ban_batch"), batch_id)
-
-    def _update_totals(self, spark: SparkSession, delta: DataFrame, changed: DataFrame,
-                       bans: DataFrame, batch_id: int) -> None:
-        """Log the new total of every key whose count changed."""
-        plus = (delta.join(bans, "user_id", "left")
-                .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
-                .groupBy(*CITY_KEY).agg(F.sum("n").alias("plus")))
-        if changed.isEmpty():
-            change = plus.select(*CITY_KEY, F.col("plus").alias("d"))
-        else:
+                 .where(F.col("total") > self.threshold).select(*GROUP_KEY).persist())
+        try:
+            count = heavy.count()
+            if not count:
+                return False
+            suspects = F.broadcast(heavy) if count <= DEFAULT_BROADCAST_ROWS else heavy
+            candidates = ads.ban_batches_from_counts(
+                history.join(suspects, GROUP_KEY, "left_semi")
+                .groupBy(*GROUP_KEY, "batch").agg(F.sum("n").alias("n")), self.threshold)
+            old = (self.current_bans(spark, upto=batch_id - 1)
+                   .withColumnRenamed("ban_batch", "old_ban"))
+            changed = (candidates.join(old, "user_id", "left")
+                       .where(F.col("old_ban").isNull() | (F.col("ban_batch") < F.col("old_ban"))))
+            self.bans.write(changed.select("user_id", "ban_batch"), batch_id)
+            return True
+        finally:
+            heavy.unpersist()
+
+    def _update_totals(self, spark: SparkSession, delta: DataFrame, days: list,
+                       changed: DataFrame | None, bans: DataFrame, batch_id: int) -> None:
+        """Log the new total of every key whose count changed, and the new ranking of its
+        (day, area).
+
+        Stored totals and changes are added up in one aggregation, from which both are written.
+        """
+        none = F.lit(None).cast("bigint")
+        change = self._accepted(delta, bans).select(*CITY_KEY, F.col("n").alias("change"))
+        minus = None
+        if changed is not None and not changed.isEmpty():
             # Clicks counted before this micro-batch whose user is now banned earlier.
             minus = (self.clicks.read(spark, before=batch_id)
                      .join(broadcast_if_small(changed), "user_id")
                      .where((F.col("batch") > F.col("ban_batch"))
                             & (F.col("old_ban").isNull()
                                | (F.col("batch") <= F.col("old_ban"))))
-                     .groupBy(*CITY_KEY).agg(F.sum("n").alias("minus")))
-            change = (plus.join(minus, CITY_KEY, "full")
-                      .select(*CITY_KEY, (F.coalesce("plus", F.lit(0))
-                                          - F.coalesce("minus", F.lit(0))).alias("d")))
-        change = change.where(F.col("d") != 0).persist()
-        days = [r["day"] for r in change.select("day").distinct().collect()]
-        old = (self.city_totals.read(spark, before=batch_id)
-               .where(F.col("day").isin(days))
-               .join(change.select(*CITY_KEY), CITY_KEY, "left_semi")
-               .groupBy(*CITY_KEY)
-               .agg(F.max_by("click_count", BATCH_ID).alias("click_count")))
-        new = (change.join(old, CITY_KEY, "left")
-               .select(*CITY_KEY, (F.coalesce("click_count", F.lit(0)) + F.col("d"))
-                       .cast("bigint").alias("click_count")))
-        self.city_totals.write(new, batch_id)
-        change.unpersist()
-
-    def _update_rankings(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
-        """Re-rank every touched (day, area) over its full merged totals."""
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
-        totals = (self.city_totals.latest(spark, CITY_KEY, ["click_count"], upto=batch_id,
-                                          where=F.col("day").isin(days))
-                  .join(touched, ["day", "area"], "left_semi")
-                  .where(F.col("click_count") > 0))
-        ranked = ads.top_ads(ads.clicks_by_area(totals), self.top_n)
+                     .groupBy(*CITY_KEY).agg((-F.sum("n")).alias("change")).persist())
+            days = {*days, *(r["day"] for r in minus.select("day").distinct().collect())}
+            change = change.unionByName(minus)
+        stored = (self.city_totals.read(spark, before=batch_id)
+                  .where(F.col("day").isin(sorted(days)) if days else F.lit(False)))
+        totals = (stored.select(*CITY_KEY, "click_count", BATCH_ID, none.alias("change"))
+                  .unionByName(change.select(*CITY_KEY, none.alias("click_count"), none.alias(BATCH_ID), "change"))
+                  .groupBy(*CITY_KEY)
+                  .agg(F.max_by("click_count", BATCH_ID).alias("old"), F.sum("change").alias("change"))
+                  .select(*CITY_KEY, (F.coalesce("old", F.lit(0)) + F.coalesce("change", F.lit(0)))
+                          .cast("bigint").alias("click_count"),
+                          (F.coalesce("change", F.lit(0)) != 0).alias("changed"))
+                  .persist())
+        try:
+            # The totals go last: they are read from the folder that this writes to.
+            self._update_rankings(totals, batch_id)
+            self.city_totals.write(totals.where("changed"), batch_id)
+        finally:
+            totals.unpersist()
+            if minus is not None:
+                minus.unpersist()
+
+    def _update_rankings(self, totals: DataFrame, batch_id: int) -> None:
+        """Re-rank every (day, area) with a changed total; ``totals`` has all keys of its day."""
+        touched = totals.where("changed").select("day", "area").distinct()
+        ranked = ads.top_ads(ads.clicks_by_area(totals.where(F.col("click_count") > 0)), self.top_n)
         entries = (ranked.groupBy("day", "area")
                    .agg(F.array_sort(F.collect_list(F.struct("rank_no", "ad_id", "click_count")))
                         .alias("entries")))
