@@ -54,10 +54,14 @@ class DeviceAlertStream:
         changed = {day + n for day in days for n in range(reach + 1)}
         needed = {day - n for day in changed for n in range(reach + 1)}
         known = self.events.read(spark, upto=batch_id).where(F.col("day_no").isin(sorted(needed)) if days else F.lit(False))
-        touched = known.join(new.select("mid").distinct(), "mid", "left_semi")
-        found = shared_devices(touched, self.window_ms, self.accounts)
-        day_no = floor_div("alert_ts", MS_PER_DAY)
-        self.alerts.upsert(found.where(day_no.isin(sorted(changed)) if days else F.lit(False)), batch_id)
+        # The search for shared devices goes through the events twice.
+        touched = known.join(new.select("mid").distinct(), "mid", "left_semi").persist()
+        try:
+            found = shared_devices(touched, self.window_ms, self.accounts)
+            day_no = floor_div("alert_ts", MS_PER_DAY)
+            self.alerts.upsert(found.where(day_no.isin(sorted(changed)) if days else F.lit(False)), batch_id)
+        finally:
+            touched.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.events.compact(spark, batch_id)
 
