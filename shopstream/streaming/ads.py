@@ -10,9 +10,10 @@ the totals they were counted in.
 State, under ``state_dir`` (see :class:`shopstream.streaming.state.StateTable`):
 
 ``clicks``
-    Parsed clicks aggregated per (user, day, ad, area, city, batch, pane,
-    minute): the per-day counters the ban is decided on and the history a
-    retraction reads.
+    Click counts per (user, day, ad, area, city, batch, pane, minute): the
+    per-day counters the ban is decided on and the history a retraction reads.
+    A micro-batch logs each click as a count of one, since hardly two share all
+    of these; a compaction adds up those that do.
 ``bans``
     A log of (user, ban batch) whenever a ban appears or moves earlier; the
     current ban is the smallest logged batch, so bans never expire.
@@ -117,17 +118,11 @@ class AdClickStream:
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of lines (``arrival_seq``, ``value``)."""
         spark = lines.sparkSession
-        classified = ads.classify_ad_lines(lines).persist()
-        delta = None
-        try:
-            self.rejects.write(classified.where(F.col("reason").isNotNull())
-                               .select("arrival_seq", "value", "reason"), batch_id)
-            parsed = classified.where(F.col("reason").isNull()).select(*ads.CLICK_COLUMNS)
-            delta = self._aggregate(parsed).persist()
-            self.clicks.write(delta, batch_id)
-            info = delta.agg(F.collect_set("day").alias("days"), F.count(F.lit(1)).alias("rows")).first()
-        finally:
-            classified.unpersist()
+        self.rejects.write(ads.ad_click_rejects(lines), batch_id)
+        self.clicks.write(self._click_counts(ads.parse_ad_clicks(lines)), batch_id)
+        # Read back by column, which costs less than keeping all columns in memory.
+        delta = self.clicks.read_log(spark, batch_id)
+        info = delta.agg(F.collect_set("day").alias("days"), F.count(F.lit(1)).alias("rows")).first()
         # A cached frame must not read a state folder that this micro-batch
         # writes afterwards, so each state table is read back (and cached)
         # only once its write for this micro-batch is done.
@@ -145,22 +140,21 @@ class AdClickStream:
             if self.publish_last_hour:
                 self._publish_last_hour(spark, delta, bans, batch_id)
         finally:
-            for frame in (changed, known, delta):
+            for frame in (changed, known):
                 if frame is not None:
                     frame.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             for table in (self.clicks, self.bans, self.city_totals, self.rankings):
                 table.compact(spark, batch_id)
 
-    def _aggregate(self, parsed: DataFrame) -> DataFrame:
-        staged = ads.with_batch_and_day(parsed, self.batch_ms).withColumns({
+    def _click_counts(self, parsed: DataFrame) -> DataFrame:
+        return ads.with_batch_and_day(parsed, self.batch_ms).withColumns({
             "day": F.coalesce("day", F.lit(NO_DAY)),
             "pane": floor_div("ts", self.slide_ms),
             "minute_ms": floor_div("ts", MS_PER_MINUTE) * F.lit(MS_PER_MINUTE),
+            "n": F.lit(1).cast("bigint"),
+            "max_ts": F.col("ts"),
         })
-        return (staged.groupBy("user_id", "day", "ad_id", "area", "city", "batch", "pane",
-                               "minute_ms")
-                .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("max_ts")))
 
     def current_bans(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         return (self.bans.read(spark, upto=upto).groupBy("user_id")
@@ -169,7 +163,7 @@ class AdClickStream:
     def _update_bans(self, spark: SparkSession, delta: DataFrame, days: list, rows: int,
                      batch_id: int) -> bool:
         """Recompute bans of the groups this micro-batch touched and log the
-        users whose ban appeared or moved earlier; false if there can be none.
+        users whose ban appeared or moved earlier; false if there are none.
 
         Only groups whose total exceeds the threshold can ban, so the
         running-sum window runs on those few groups.
@@ -182,6 +176,7 @@ class AdClickStream:
             history = history.join(F.broadcast(delta.select(*GROUP_KEY)), GROUP_KEY, "left_semi")
         heavy = (history.groupBy(*GROUP_KEY).agg(F.sum("n").alias("total"))
                  .where(F.col("total") > self.threshold).select(*GROUP_KEY).persist())
+        changed = None
         try:
             count = heavy.count()
             if not count:
@@ -193,11 +188,16 @@ class AdClickStream:
             old = (self.current_bans(spark, upto=batch_id - 1)
                    .withColumnRenamed("ban_batch", "old_ban"))
             changed = (candidates.join(old, "user_id", "left")
-                       .where(F.col("old_ban").isNull() | (F.col("ban_batch") < F.col("old_ban"))))
-            self.bans.write(changed.select("user_id", "ban_batch"), batch_id)
-            return True
+                       .where(F.col("old_ban").isNull() | (F.col("ban_batch") < F.col("old_ban")))
+                       .select("user_id", "ban_batch").persist())
+            count = changed.count()
+            if count:
+                self.bans.write(in_one_task_if_few(changed, count), batch_id)
+            return count > 0
         finally:
             heavy.unpersist()
+            if changed is not None:
+                changed.unpersist()
 
     def _update_totals(self, spark: SparkSession, delta: DataFrame, days: list,
                        changed: DataFrame | None, bans: DataFrame, batch_id: int) -> None:
@@ -209,7 +209,7 @@ class AdClickStream:
         none = F.lit(None).cast("bigint")
         change = self._accepted(delta, bans).select(*CITY_KEY, F.col("n").alias("change"))
         minus = None
-        if changed is not None and not changed.isEmpty():
+        if changed is not None:
             # Clicks counted before this micro-batch whose user is now banned earlier.
             minus = (self.clicks.read(spark, before=batch_id)
                      .join(broadcast_if_small(changed), "user_id")
@@ -230,9 +230,10 @@ class AdClickStream:
                           (F.coalesce("change", F.lit(0)) != 0).alias("changed"))
                   .persist())
         try:
+            rows = in_one_task_if_few(totals, totals.count())
             # The totals go last: they are read from the folder that this writes to.
-            self._update_rankings(totals, batch_id)
-            self.city_totals.write(totals.where("changed"), batch_id)
+            self._update_rankings(rows, batch_id)
+            self.city_totals.write(rows.where("changed"), batch_id)
         finally:
             totals.unpersist()
             if minus is not None:
@@ -282,7 +283,7 @@ class AdClickStream:
         self.window_state.write(combined.where(F.col("pane") >= lower), batch_id)
         snapshot = self.window_state.read_log(spark, batch_id)
         has_state = not snapshot.isEmpty()
-        self.progress.write(spark.range(1).select(F.lit(as_of).cast("bigint").alias("as_of_ms"),
+        self.progress.write(spark.range(0, 1, 1, 1).select(F.lit(as_of).cast("bigint").alias("as_of_ms"),
                                                   F.lit(has_state).alias("has_state")), batch_id)
         self.publications.write(
             self._last_hour(self._accepted(snapshot, bans), as_of)
@@ -390,6 +391,14 @@ class AdClickStream:
         return writer.start()
 
 
+def in_one_task_if_few(df: DataFrame, count: int) -> DataFrame:
+    """Gather a kept frame of ``count`` rows in one partition if that is no more than a broadcast takes.
+
+    A few rows over many partitions cost a task in each later stage and a file per day each.
+    """
+    return df.coalesce(1) if count <= DEFAULT_BROADCAST_ROWS else df
+
+
 def _sum_clicks(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("user_id", "day", "ad_id", "area", "city", "batch", "pane", "minute_ms")
             .agg(F.sum("n").alias("n"), F.max("max_ts").alias("max_ts")))
