@@ -277,17 +277,21 @@ class AdClickStream:
             if prev is None:
                 return
             as_of = prev["as_of_ms"]
-        combined = combined.groupBy(*cols).agg(F.sum("n").alias("n"),
-                                               F.max("max_ts").alias("max_ts"))
         lower = (as_of - self.window_ms) // self.slide_ms
-        self.window_state.write(combined.where(F.col("pane") >= lower), batch_id)
-        snapshot = self.window_state.read_log(spark, batch_id)
-        has_state = not snapshot.isEmpty()
+        window = (combined.where(F.col("pane") >= lower).groupBy(*cols)
+                  .agg(F.sum("n").alias("n"), F.max("max_ts").alias("max_ts")).persist())
+        try:
+            count = window.count()
+            snapshot = in_one_task_if_few(window, count)
+            self.publications.write(
+                self._last_hour(self._accepted(snapshot, bans), as_of)
+                .withColumn("as_of_ms", F.lit(as_of).cast("bigint")), batch_id)
+            # After the publication, as the window is read from the folder that this writes to.
+            self.window_state.write(snapshot, batch_id)
+        finally:
+            window.unpersist()
         self.progress.write(spark.range(0, 1, 1, 1).select(F.lit(as_of).cast("bigint").alias("as_of_ms"),
-                                                  F.lit(has_state).alias("has_state")), batch_id)
-        self.publications.write(
-            self._last_hour(self._accepted(snapshot, bans), as_of)
-            .withColumn("as_of_ms", F.lit(as_of).cast("bigint")), batch_id)
+                                                  F.lit(count > 0).alias("has_state")), batch_id)
         self._drop_old_snapshots(spark, batch_id)
 
     def _slide_end(self, rows: DataFrame, bans: DataFrame) -> int | None:

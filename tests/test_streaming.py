@@ -276,9 +276,12 @@ def test_a_short_micro_batch_leaves_few_state_files(spark):
 def test_few_totals_take_one_state_file_a_day(spark):
     """Clicks made up for the test: 2,000 users, 50 ads and 20 cities on two days."""
     rows = [(n, click(DAY + n % 2 * 86_400_000 + n, f"u{n}", ad=str(n % 50), city=f"c{n % 20}")) for n in range(2000)]
-    lines = spark.createDataFrame(rows, "arrival_seq BIGINT, value STRING")
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")  # As in a stream's micro-batches.
+    lines = own.createDataFrame(rows, "arrival_seq BIGINT, value STRING")
     work = tempfile.mkdtemp(prefix="adtotals-")
     engine = AdClickStream(work)
     engine.process(lines, 0)
-    assert same_rows(engine.totals(spark), ads.clicks_by_city(ads.gate_clicks(ads.parse_ad_clicks(lines))))
+    assert same_rows(engine.totals(own), ads.clicks_by_city(ads.gate_clicks(ads.parse_ad_clicks(lines))))
     assert len(state_files(f"{work}/city_totals")) == len(state_files(f"{work}/rankings")) == 2
+    assert len(state_files(f"{work}/window_state")) == 1
