@@ -13,7 +13,8 @@ State, under ``state_dir`` (see :class:`shopstream.streaming.state.StateTable`):
     Click counts per (user, day, ad, area, city, batch, pane, minute): the
     per-day counters the ban is decided on and the history a retraction reads.
     A micro-batch logs each click as a count of one, since hardly two share all
-    of these; a compaction adds up those that do.
+    of these; a compaction adds up those that do.  Batch, pane and minute follow
+    from the time of the newest click and are not stored.
 ``bans``
     A log of (user, ban batch) whenever a ban appears or moves earlier; the
     current ban is the smallest logged batch, so bans never expire.
@@ -86,9 +87,8 @@ class AdClickStream:
         self.window_ms = window_ms
         self.clicks = StateTable(
             state_dir, "clicks",
-            "user_id STRING, ad_id STRING, area STRING, city STRING, batch BIGINT, "
-            "pane BIGINT, minute_ms BIGINT, n BIGINT, max_ts BIGINT, day STRING", ("day",),
-            merge=_sum_clicks)
+            "user_id STRING, ad_id STRING, area STRING, city STRING, n BIGINT, max_ts BIGINT, day STRING",
+            ("day",), merge=self._sum_clicks)
         self.bans = StateTable(state_dir, "bans", "user_id STRING, ban_batch BIGINT",
                                merge=_earliest_ban)
         self.city_totals = StateTable(
@@ -118,16 +118,19 @@ class AdClickStream:
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of lines (``arrival_seq``, ``value``)."""
         spark = lines.sparkSession
-        self.rejects.write(ads.ad_click_rejects(lines), batch_id)
-        self.clicks.write(self._click_counts(ads.parse_ad_clicks(lines)), batch_id)
-        # Read back by column, which costs less than keeping all columns in memory.
-        delta = self.clicks.read_log(spark, batch_id)
-        info = delta.agg(F.collect_set("day").alias("days"), F.count(F.lit(1)).alias("rows")).first()
+        # Each line is split once; the clicks and the malformed lines are both taken from here.
+        found = self._classified(lines).persist()
         # A cached frame must not read a state folder that this micro-batch
         # writes afterwards, so each state table is read back (and cached)
         # only once its write for this micro-batch is done.
         changed = known = None
         try:
+            usable = F.col("reason").isNull()
+            info = found.agg(F.collect_set(F.when(usable, F.col("day"))).alias("days"),
+                             F.count_if(usable).alias("rows")).first()
+            delta = self._timed(found.where(usable))
+            self.rejects.write(found.where(~usable), batch_id)
+            self.clicks.write(delta, batch_id)
             if self._update_bans(spark, delta, info["days"], info["rows"], batch_id):
                 old_bans = (self.current_bans(spark, upto=batch_id - 1)
                             .withColumnRenamed("ban_batch", "old_ban"))
@@ -140,22 +143,36 @@ class AdClickStream:
             if self.publish_last_hour:
                 self._publish_last_hour(spark, delta, bans, batch_id)
         finally:
-            for frame in (changed, known):
+            for frame in (found, changed, known):
                 if frame is not None:
                     frame.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             for table in (self.clicks, self.bans, self.city_totals, self.rankings):
                 table.compact(spark, batch_id)
 
-    def _click_counts(self, parsed: DataFrame) -> DataFrame:
-        return ads.with_batch_and_day(parsed, self.batch_ms).withColumns({
-            "day": F.coalesce("day", F.lit(NO_DAY)),
-            "pane": floor_div("ts", self.slide_ms),
-            "minute_ms": floor_div("ts", MS_PER_MINUTE) * F.lit(MS_PER_MINUTE),
-            "n": F.lit(1).cast("bigint"),
-            "max_ts": F.col("ts"),
+    def _classified(self, lines: DataFrame) -> DataFrame:
+        """The lines as rows of the click state, each a count of one, or with the ``reason`` why not."""
+        return ads.with_batch_and_day(ads.classify_ad_lines(lines), self.batch_ms).select(
+            "arrival_seq", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason",
+            "user_id", "ad_id", "area", "city", F.lit(1).cast("bigint").alias("n"), F.col("ts").alias("max_ts"),
+            F.coalesce("day", F.lit(NO_DAY)).alias("day"))
+
+    def _timed(self, clicks: DataFrame) -> DataFrame:
+        """Add the batch, slide pane and minute of rows of the click state."""
+        return clicks.withColumns({
+            "batch": floor_div("max_ts", self.batch_ms),
+            "pane": floor_div("max_ts", self.slide_ms),
+            "minute_ms": floor_div("max_ts", MS_PER_MINUTE) * F.lit(MS_PER_MINUTE),
         })
 
+    def _history(self, spark: SparkSession, before: int | None = None, upto: int | None = None) -> DataFrame:
+        return self._timed(self.clicks.read(spark, before=before, upto=upto))
+
+    def _sum_clicks(self, rows: DataFrame) -> DataFrame:
+        return (self._timed(rows)
+                .groupBy("user_id", "day", "ad_id", "area", "city", "batch", "pane", "minute_ms")
+                .agg(F.sum("n").alias("n"), F.max("max_ts").alias("max_ts")))
+
     def current_bans(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         return (self.bans.read(spark, upto=upto).groupBy("user_id")
                 .agg(F.min("ban_batch").alias("ban_batch")))
@@ -168,7 +185,7 @@ class AdClickStream:
         Only groups whose total exceeds the threshold can ban, so the
         running-sum window runs on those few groups.
         """
-        history = (self.clicks.read(spark, upto=batch_id)
+        history = (self._history(spark, upto=batch_id)
                    .where(F.col("day").isin(days) if days else F.lit(False)))
         if rows <= DEFAULT_BROADCAST_ROWS:
             # A larger micro-batch touches much of its days; looking at all their groups
@@ -211,7 +228,7 @@ class AdClickStream:
         minus = None
         if changed is not None:
             # Clicks counted before this micro-batch whose user is now banned earlier.
-            minus = (self.clicks.read(spark, before=batch_id)
+            minus = (self._history(spark, before=batch_id)
                      .join(broadcast_if_small(changed), "user_id")
                      .where((F.col("batch") > F.col("ban_batch"))
                             & (F.col("old_ban").isNull()
@@ -271,7 +288,7 @@ class AdClickStream:
         combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         as_of = self._slide_end(combined, bans)
         if prev is not None and (as_of is None or as_of < prev["as_of_ms"]):
-            combined = self.clicks.read(spark, upto=batch_id).select(*cols, "n", "max_ts")
+            combined = self._history(spark, upto=batch_id).select(*cols, "n", "max_ts")
             as_of = self._slide_end(combined, bans)
         if as_of is None:
             if prev is None:
@@ -335,7 +352,7 @@ class AdClickStream:
         """Click-state rows that pass the gate with the current bans."""
         if bans is None:
             bans = self.current_bans(spark, upto=upto)
-        return (self.clicks.read(spark, upto=upto).join(bans, "user_id", "left")
+        return (self._history(spark, upto=upto).join(bans, "user_id", "left")
                 .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))))
 
     def last_hour_at(self, spark: SparkSession, as_of_ms: int, upto: int | None = None,
@@ -355,7 +372,7 @@ class AdClickStream:
 
     def final_last_hour(self, spark: SparkSession) -> DataFrame:
         """The publication for the last slide end not after the newest accepted click."""
-        as_of = self._slide_end(self.clicks.read(spark), self.current_bans(spark))
+        as_of = self._slide_end(self._history(spark), self.current_bans(spark))
         if as_of is None:
             return self.publications.read(spark).select(
                 "ad_id", "minute", "minute_label", "click_count").limit(0)
@@ -403,11 +420,6 @@ def in_one_task_if_few(df: DataFrame, count: int) -> DataFrame:
     return df.coalesce(1) if count <= DEFAULT_BROADCAST_ROWS else df
 
 
-def _sum_clicks(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("user_id", "day", "ad_id", "area", "city", "batch", "pane", "minute_ms")
-            .agg(F.sum("n").alias("n"), F.max("max_ts").alias("max_ts")))
-
-
 def _real_day() -> Column:
     return F.nullif(F.col("day"), F.lit(NO_DAY)).alias("day")
 

@@ -285,3 +285,20 @@ def test_few_totals_take_one_state_file_a_day(spark):
     assert same_rows(engine.totals(own), ads.clicks_by_city(ads.gate_clicks(ads.parse_ad_clicks(lines))))
     assert len(state_files(f"{work}/city_totals")) == len(state_files(f"{work}/rankings")) == 2
     assert len(state_files(f"{work}/window_state")) == 1
+
+
+def test_a_micro_batch_reads_each_line_once(spark):
+    """The clicks and the malformed line are made up for the test."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    source = spark.sparkContext.parallelize(list(enumerate(built_click_lines())), 2).map(seen)
+    lines = spark.createDataFrame(source, "arrival_seq BIGINT, value STRING")
+    engine = AdClickStream(tempfile.mkdtemp(prefix="adonce-"), threshold=3)
+    engine.process(lines, 0)
+    assert read.value == len(built_click_lines())
+    assert same_rows(engine.totals(spark), ads.clicks_by_city(ads.accepted_clicks(ads.gate_clicks(ads.parse_ad_clicks(lines), 3))))
+    assert engine.rejects.read(spark).count() == 1
