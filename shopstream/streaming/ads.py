@@ -50,7 +50,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions.ranking import ranking_json
 from shopstream.functions.timefmt import MS_PER_DAY, MS_PER_MINUTE, floor_div, utc_day, utc_hour_minute
 from shopstream.operators import ads
-from shopstream.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from shopstream.operators.joins import DEFAULT_BROADCAST_ROWS
 from shopstream.streaming.state import BATCH_ID, StateTable, latest_per_key
 
 CITY_KEY = ["day", "area", "city", "ad_id"]
@@ -120,10 +120,7 @@ class AdClickStream:
         spark = lines.sparkSession
         # Each line is split once; the clicks and the malformed lines are both taken from here.
         found = self._classified(lines).persist()
-        # A cached frame must not read a state folder that this micro-batch
-        # writes afterwards, so each state table is read back (and cached)
-        # only once its write for this micro-batch is done.
-        changed = known = None
+        bans = None
         try:
             usable = F.col("reason").isNull()
             info = found.agg(F.collect_set(F.when(usable, F.col("day"))).alias("days"),
@@ -131,21 +128,19 @@ class AdClickStream:
             delta = self._timed(found.where(usable))
             self.rejects.write(found.where(~usable), batch_id)
             self.clicks.write(delta, batch_id)
-            if self._update_bans(spark, delta, info["days"], info["rows"], batch_id):
-                old_bans = (self.current_bans(spark, upto=batch_id - 1)
-                            .withColumnRenamed("ban_batch", "old_ban"))
-                changed = (self.bans.read_log(spark, batch_id)
-                           .select("user_id", "ban_batch").join(old_bans, "user_id", "left")
-                           .persist())
-            known = self.current_bans(spark, upto=batch_id).persist()
-            bans = broadcast_if_small(known)
-            self._update_totals(spark, delta, info["days"], changed, bans, batch_id)
+            bans, known, changes = self._bans(spark, delta, info["days"], info["rows"], batch_id)
+            gate = broadcast_up_to(bans.select("user_id", "ban_batch"), known)
+            changed = broadcast_up_to(bans.where("moved"), changes) if changes else None
+            self._update_totals(spark, delta, info["days"], changed, gate, batch_id)
             if self.publish_last_hour:
-                self._publish_last_hour(spark, delta, bans, batch_id)
+                self._publish_last_hour(spark, delta, gate, batch_id)
+            if changes:
+                # Last, as the kept bans are read from the folder that this writes to.
+                self.bans.write(in_one_task_if_few(bans.where("moved"), known), batch_id)
         finally:
-            for frame in (found, changed, known):
-                if frame is not None:
-                    frame.unpersist()
+            found.unpersist()
+            if bans is not None:
+                bans.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             for table in (self.clicks, self.bans, self.city_totals, self.rankings):
                 table.compact(spark, batch_id)
@@ -177,44 +172,40 @@ class AdClickStream:
         return (self.bans.read(spark, upto=upto).groupBy("user_id")
                 .agg(F.min("ban_batch").alias("ban_batch")))
 
-    def _update_bans(self, spark: SparkSession, delta: DataFrame, days: list, rows: int,
-                     batch_id: int) -> bool:
-        """Recompute bans of the groups this micro-batch touched and log the
-        users whose ban appeared or moved earlier; false if there are none.
+    def _bans(self, spark: SparkSession, delta: DataFrame, days: list, rows: int,
+              batch_id: int) -> tuple[DataFrame, int, int]:
+        """The ban of each banned user (``ban_batch``), beside the one before this micro-batch
+        (``old_ban``) and whether it ``moved``: a kept frame, its rows and those that moved.
 
-        Only groups whose total exceeds the threshold can ban, so the
-        running-sum window runs on those few groups.
+        Only the groups this micro-batch touched can change a ban, and of these only the ones
+        of users with more clicks than the threshold, so the running sums see few clicks.
         """
+        none = F.lit(None).cast("bigint")
+        bans = self.current_bans(spark, upto=batch_id - 1).select(
+            "user_id", F.col("ban_batch").alias("old_ban"), none.alias("new_ban"))
         history = (self._history(spark, upto=batch_id)
                    .where(F.col("day").isin(days) if days else F.lit(False)))
         if rows <= DEFAULT_BROADCAST_ROWS:
             # A larger micro-batch touches much of its days; looking at all their groups
             # takes less than sorting out the others, whose bans stay as they are.
             history = history.join(F.broadcast(delta.select(*GROUP_KEY)), GROUP_KEY, "left_semi")
-        heavy = (history.groupBy(*GROUP_KEY).agg(F.sum("n").alias("total"))
-                 .where(F.col("total") > self.threshold).select(*GROUP_KEY).persist())
-        changed = None
+        busy = (history.groupBy("user_id").agg(F.sum("n").alias("total"))
+                .where(F.col("total") > self.threshold).select("user_id").persist())
         try:
-            count = heavy.count()
-            if not count:
-                return False
-            suspects = F.broadcast(heavy) if count <= DEFAULT_BROADCAST_ROWS else heavy
-            candidates = ads.ban_batches_from_counts(
-                history.join(suspects, GROUP_KEY, "left_semi")
-                .groupBy(*GROUP_KEY, "batch").agg(F.sum("n").alias("n")), self.threshold)
-            old = (self.current_bans(spark, upto=batch_id - 1)
-                   .withColumnRenamed("ban_batch", "old_ban"))
-            changed = (candidates.join(old, "user_id", "left")
-                       .where(F.col("old_ban").isNull() | (F.col("ban_batch") < F.col("old_ban")))
-                       .select("user_id", "ban_batch").persist())
-            count = changed.count()
+            count = busy.count()
             if count:
-                self.bans.write(in_one_task_if_few(changed, count), batch_id)
-            return count > 0
+                found = ads.ban_batches_from_counts(
+                    history.join(broadcast_up_to(busy, count), "user_id", "left_semi")
+                    .groupBy(*GROUP_KEY, "batch").agg(F.sum("n").alias("n")), self.threshold)
+                bans = bans.unionByName(found.select("user_id", none.alias("old_ban"),
+                                                     F.col("ban_batch").alias("new_ban")))
+            bans = (bans.groupBy("user_id").agg(F.min("old_ban").alias("old_ban"), F.min("new_ban").alias("new_ban"))
+                    .select("user_id", "old_ban", F.least("old_ban", "new_ban").alias("ban_batch"),
+                            (F.col("old_ban").isNull() | (F.col("new_ban") < F.col("old_ban"))).alias("moved"))
+                    .persist())
+            return (bans, *bans.agg(F.count(F.lit(1)), F.count_if("moved")).first())
         finally:
-            heavy.unpersist()
-            if changed is not None:
-                changed.unpersist()
+            busy.unpersist()
 
     def _update_totals(self, spark: SparkSession, delta: DataFrame, days: list,
                        changed: DataFrame | None, bans: DataFrame, batch_id: int) -> None:
@@ -229,7 +220,7 @@ class AdClickStream:
         if changed is not None:
             # Clicks counted before this micro-batch whose user is now banned earlier.
             minus = (self._history(spark, before=batch_id)
-                     .join(broadcast_if_small(changed), "user_id")
+                     .join(changed, "user_id")
                      .where((F.col("batch") > F.col("ban_batch"))
                             & (F.col("old_ban").isNull()
                                | (F.col("batch") <= F.col("old_ban"))))
@@ -412,6 +403,11 @@ class AdClickStream:
         return writer.start()
 
 
+def broadcast_up_to(df: DataFrame, count: int) -> DataFrame:
+    """Mark a frame of ``count`` rows for broadcast if that is no more than a broadcast takes."""
+    return F.broadcast(df) if count <= DEFAULT_BROADCAST_ROWS else df
+
+
 def in_one_task_if_few(df: DataFrame, count: int) -> DataFrame:
     """Gather a kept frame of ``count`` rows in one partition if that is no more than a broadcast takes.
 

@@ -302,3 +302,20 @@ def test_a_micro_batch_reads_each_line_once(spark):
     assert read.value == len(built_click_lines())
     assert same_rows(engine.totals(spark), ads.clicks_by_city(ads.accepted_clicks(ads.gate_clicks(ads.parse_ad_clicks(lines), 3))))
     assert engine.rejects.read(spark).count() == 1
+
+
+def test_a_micro_batch_that_moves_bans_takes_few_jobs(spark):
+    """Clicks made up for the test: the earlier ones come last and ban 'b' earlier."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")  # As in a stream's micro-batches.
+    rows = [(n, click(DAY + (9 - n) * 3000, "b")) for n in range(10)]
+    lines = own.createDataFrame(rows, "arrival_seq BIGINT, value STRING")
+    engine = AdClickStream(tempfile.mkdtemp(prefix="adjobs-"), threshold=3, publish_last_hour=False)
+    engine.process(lines.where("arrival_seq < 5"), 0)
+    context = own.sparkContext
+    context.setJobGroup("moved bans", "")
+    engine.process(lines.where("arrival_seq >= 5"), 1)
+    context.setJobGroup("other", "")
+    assert [tuple(r) for r in engine.ban_table(own).collect()] == [("b", DAY // 3000 + 3)]
+    assert [r.click_count for r in engine.totals(own).collect()] == [4]
+    assert len(context.statusTracker().getJobIdsForGroup("moved bans")) <= 16
