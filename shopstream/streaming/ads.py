@@ -62,6 +62,7 @@ NO_DAY = "undated"
 HOUR_MS = 3_600_000
 ROWS_PER_PARTITION = 10_000
 LEAST_PARTITIONS = 3
+ROWS_PER_FILE = 50_000
 
 
 class AdClickStream:
@@ -127,7 +128,9 @@ class AdClickStream:
                              F.count_if(usable).alias("rows")).first()
             delta = self._timed(found.where(usable))
             self.rejects.write(found.where(~usable), batch_id)
-            self.clicks.write(delta, batch_id)
+            # Gathered by day, so that later micro-batches read a few files of it and not one a task and day.
+            piece = F.pmod("arrival_seq", F.lit(info["rows"] // ROWS_PER_FILE + 1))
+            self.clicks.write(delta.repartition("day", piece), batch_id)
             bans, known, changes = self._bans(spark, delta, info["days"], info["rows"], batch_id)
             gate = broadcast_up_to(bans.select("user_id", "ban_batch"), known)
             changed = broadcast_up_to(bans.where("moved"), changes) if changes else None

@@ -319,3 +319,15 @@ def test_a_micro_batch_that_moves_bans_takes_few_jobs(spark):
     assert [tuple(r) for r in engine.ban_table(own).collect()] == [("b", DAY // 3000 + 3)]
     assert [r.click_count for r in engine.totals(own).collect()] == [4]
     assert len(context.statusTracker().getJobIdsForGroup("moved bans")) <= 16
+
+
+def test_clicks_of_many_tasks_take_one_state_file_a_day(spark):
+    """Clicks made up for the test: 2,000 users on five days, parsed by eight tasks."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")  # As in a stream's micro-batches.
+    value = F.format_string("%d,X,c,u%d,1", F.lit(DAY) + F.col("id") % 5 * 86_400_000, F.col("id"))
+    work = tempfile.mkdtemp(prefix="adbyday-")
+    engine = AdClickStream(work, publish_last_hour=False)
+    engine.process(own.range(0, 2000, 1, 8).select(F.col("id").alias("arrival_seq"), value.alias("value")), 0)
+    assert {r.click_count for r in engine.totals(own).collect()} == {400}
+    assert len(state_files(f"{work}/clicks")) == 5
